@@ -95,11 +95,48 @@ def _writes_per_name(flow: dict) -> dict[str, int]:
     return counts
 
 
-def run_dataflow(spark: SparkSession, flow: dict, settings: RunSettings, run_ts: datetime) -> list[Delivery]:
+def deliver_sinks(
+    scope: dict[str, DataFrame],
+    sinks: list[dict],
+    settings: RunSettings,
+    flow_name: str = "",
+    flow: dict | None = None,
+) -> list[Delivery]:
+    """Deliver each sink in order; the first failing write stops the rest."""
     root = settings.storage_root.rstrip("/")
+    deliveries = []
+    for sink in sinks or []:
+        if settings.stop_before is not None and settings.stop_before(flow or {}, sink):
+            raise RunStopped(f"stopped before sink {sink.get('name')!r}")
+        df = scope[sink["input"]]
+        if sink["format"] == "KAFKA":
+            if settings.topic_writer is None:
+                raise ValueError("the spec has a topic sink but the run has no topic writer")
+            publish(df, sink["topics"], settings.topic_writer)
+            dest = list(sink["topics"])
+        else:
+            dest = [root + p for p in sink["paths"]]
+            write_json_copies(df, dest)
+        deliveries.append(Delivery(flow_name, sink.get("name"), sink["format"], sink["input"], dest))
+    return deliveries
+
+
+def run_dataflow(
+    spark: SparkSession,
+    flow: dict,
+    settings: RunSettings,
+    run_ts: datetime,
+    bound: dict[str, DataFrame] | None = None,
+) -> list[Delivery]:
+    """Run one dataflow; `bound` supplies sources already read (such as a topic batch)."""
+    root = settings.storage_root.rstrip("/")
+    bound = bound or {}
     scope: dict[str, DataFrame] = {}
     source_paths = []
     for src in flow["sources"]:
+        if src["name"] in bound:
+            scope[src["name"]] = bound[src["name"]]
+            continue
         path = root + src["path"]
         source_paths.append(path)
         scope[src["name"]] = read_json_lines(spark, path, provenance=settings.provenance)
@@ -112,37 +149,32 @@ def run_dataflow(spark: SparkSession, flow: dict, settings: RunSettings, run_ts:
         if writes.get(src["name"], 0) > 1:
             scope[src["name"]] = scope[src["name"]].persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(scope[src["name"]])
-    deliveries = []
     try:
         apply_steps(scope, flow.get("transformations"), run_ts)
-        for sink in flow.get("sinks") or []:
-            if settings.stop_before is not None and settings.stop_before(flow, sink):
-                raise RunStopped(f"stopped before sink {sink.get('name')!r}")
-            df = scope[sink["input"]]
-            if sink["format"] == "KAFKA":
-                if settings.topic_writer is None:
-                    raise ValueError("the spec has a topic sink but the run has no topic writer")
-                publish(df, sink["topics"], settings.topic_writer)
-                dest = list(sink["topics"])
-            else:
-                dest = [root + p for p in sink["paths"]]
-                write_json_copies(df, dest)
-            deliveries.append(Delivery(flow["name"], sink.get("name"), sink["format"], sink["input"], dest))
+        return deliver_sinks(scope, flow.get("sinks") or [], settings, flow.get("name", ""), flow)
     finally:
         for df in persisted:
             df.unpersist()
-    return deliveries
 
 
-def run_spec(spark: SparkSession, spec: str | dict, settings: RunSettings | None = None) -> list[Delivery]:
-    """Check a spec, then run its dataflows in order; return what was delivered."""
+def run_spec(
+    spark: SparkSession,
+    spec: str | dict,
+    settings: RunSettings | None = None,
+    bound: dict[str, DataFrame] | None = None,
+) -> list[Delivery]:
+    """Check a spec, then run its dataflows in order; return what was delivered.
+
+    `bound` maps source names to DataFrames read by the caller (for
+    sources the spec cannot read itself, such as a batch of topic messages).
+    """
     settings = settings or RunSettings()
-    problems = spec_problems(spec)
+    problems = spec_problems(spec, bound_sources=set(bound or ()))
     if problems:
         raise SpecError(problems)
     doc = parse_spec(spec)
     run_ts = settings.run_ts or new_run_ts()
     out: list[Delivery] = []
     for flow in doc["dataflows"]:
-        out.extend(run_dataflow(spark, flow, settings, run_ts))
+        out.extend(run_dataflow(spark, flow, settings, run_ts, bound))
     return out

@@ -140,6 +140,9 @@ def read_json_lines(
         keep = CORRUPT in schema.fieldNames()
     else:
         keep = True
+    if provenance:
+        # provenance of this read wins over same-named fields carried by the data
+        schema = StructType([f for f in schema.fields if f.name not in (FILE_COLUMN, LINE_COLUMN)])
     if provenance:
         lines = read_lines(spark, path)
     else:
