@@ -74,9 +74,12 @@ def write_json_copies(df: DataFrame, paths: Sequence[str], mode: str = "overwrit
         cached.unpersist()
 
 
-def read_json_folder(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_json_folder(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a folder written by write_json, with its known schema when given."""
-    r = spark.read.options(**{k: v for k, v in JSON_OPTIONS.items() if k != "ignoreNullFields"})
+    # a written `_corrupt_record` field is data here, not a parse failure
+    r = spark.read.options(**{k: v for k, v in JSON_OPTIONS.items() if k != "ignoreNullFields"}).option(
+        "columnNameOfCorruptRecord", "_unreadable_line"
+    )
     if schema is not None:
         r = r.schema(schema)
     return r.json(source_folder(path))

@@ -60,8 +60,13 @@ PERSON_SCHEMA = StructType(
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timeZone": "UTC"}
 
 
-def source_folder(path: str) -> str:
-    """A trailing /* names every file directly in the folder; read it as the folder."""
+def source_folder(path):
+    """A trailing /* names every file directly in the folder; read it as the folder.
+
+    A list of paths (files or folders) is read as one source.
+    """
+    if isinstance(path, (list, tuple)):
+        return [source_folder(p) for p in path]
     return path[:-2] if path.endswith("/*") else path
 
 
