@@ -47,9 +47,34 @@ class VersionedTable:
         except Exception:
             return self.spark.createDataFrame([], self.schema)
 
+    def versions(self) -> list[int]:
+        from fieldgate.session import child_names
+
+        out = []
+        for name in child_names(self.spark, self.root):
+            if name.startswith("v="):
+                folder = f"{self.root}/{name}"
+                if "_SUCCESS" in child_names(self.spark, folder):
+                    out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest(self, before: int | None = None) -> int:
+        """The newest complete version (below `before` when given), 0 when none."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        return vs[-1] if vs else 0
+
+    def write(self, version: int, df: DataFrame) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+
+    def replace_rows(self, version: int, batch: DataFrame, key: Sequence[str]) -> None:
+        """Write `version` = the newest earlier version with the batch's keys replaced."""
+        current = self.read(self.latest(before=version))
+        kept = current.join(batch.select(*key), list(key), "left_anti")
+        self.write(version, kept.unionByName(batch.select(*self.schema.fieldNames())))
+
     def merge(self, version: int, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Write version `version` = version-1 merged with `batch`; return it."""
-        current = self.read(version - 1)
+        """Write `version` = the newest earlier version merged with `batch`; return it."""
+        current = self.read(self.latest(before=version))
         merged = latest_per_key(current.unionByName(batch.select(*self.schema.fieldNames())), key, order)
         merged.write.mode("overwrite").parquet(self.path(version))
         return self.read(version)

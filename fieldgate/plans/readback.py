@@ -12,9 +12,11 @@ from fieldgate.sinks.topics import FolderTopicLog
 
 
 def topic_records(spark: SparkSession, log: FolderTopicLog, topic: str | None, schema: StructType | str) -> DataFrame:
-    """Messages of a topic parsed with `schema`, with their topic."""
+    """Messages of a topic parsed with `schema`, with the topic they were read from as `delivered_to`."""
     msgs = log.read(spark, topic)
-    return msgs.select("topic", F.from_json("value", schema).alias("_m")).select("topic", "_m.*")
+    return msgs.select(F.col("topic").alias("delivered_to"), F.from_json("value", schema).alias("_m")).select(
+        "delivered_to", "_m.*"
+    )
 
 
 def no_errors():

@@ -29,3 +29,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder below the shared root, one per call."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder on any Hadoop filesystem ([] if it does not exist).
+
+    A metadata listing on the driver, as Spark does when it plans a file scan.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(path)]

@@ -70,19 +70,25 @@ def source_folder(path):
     return path[:-2] if path.endswith("/*") else path
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines with their file name and 1-based line number.
-
-    Columns: _file_name, _line_no, value.  Splitting large files across tasks
-    is kept; numbering needs one aggregate over the (small) table of splits.
-    """
-    raw = spark.read.text(source_folder(path)).select(
+def with_file_metadata(text: DataFrame) -> DataFrame:
+    """Lines of a text source (batch or stream) with the file metadata numbering needs."""
+    return text.select(
         F.col("value"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias(FILE_COLUMN),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
     )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give every line its 1-based number within its file.
+
+    `raw` comes from with_file_metadata.  Rows of one file split arrive in
+    order inside one task, so the position within a split plus the line
+    counts of the file's earlier splits (a small aggregate, one row per
+    split) is the line number.
+    """
+    raw = raw.withColumn("_rid", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     by_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
@@ -93,6 +99,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path) -> DataFrame:
+    """Raw lines with their file name and 1-based line number: _file_name, _line_no, value."""
+    return number_lines(with_file_metadata(spark.read.text(source_folder(path))))
+
+
 def blank(value: str = "value"):
     return F.col(value).rlike(r"^\s*$")
 

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming intake: topics and watched landing folders."""
