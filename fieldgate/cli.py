@@ -63,14 +63,13 @@ def run_from_args(spark: SparkSession | None, argv: list[str]) -> tuple[int, lis
     settings = RunSettings(
         storage_root=args.storage_root, topic_writer=writer, run_ts=parse_run_ts(args.run_ts), provenance=args.provenance
     )
-    deliveries = run_spec(spark, text, settings)
-    for d in deliveries:
-        print(json.dumps({"dataflow": d.dataflow, "sink": d.sink, "format": d.format, "to": d.destinations}))
-    return 0, deliveries
+    return 0, run_spec(spark, text, settings)
 
 
 def main(argv: list[str] | None = None) -> int:
-    status, _ = run_from_args(None, list(sys.argv[1:] if argv is None else argv))
+    status, deliveries = run_from_args(None, list(sys.argv[1:] if argv is None else argv))
+    for d in deliveries:
+        print(json.dumps({"dataflow": d.dataflow, "sink": d.sink, "format": d.format, "to": d.destinations}))
     return status
 
 
