@@ -294,12 +294,14 @@ DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM person_records"
 def latest_event_per_id(spark: SparkSession, root: str) -> DataFrame:
     """Per event_id: the last received version, and how many versions and copies exist.
 
-    Two aggregations, both partial on the map side: first per distinct row
-    (so exact copies collapse before the shuffle), then per event_id, where
-    the chosen version is the smallest (-ingest time, source_file) struct.
+    Rows are shuffled once, by event_id; both the count of distinct rows and
+    the per-event pick then run inside each partition without another
+    exchange.  The chosen version is the smallest (-ingest time,
+    source_file) struct.  Event ids repeat only through retries, so no
+    partition holds a hot key.
     """
     df = person_records(spark, root)
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = df.repartition("event_id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     pick = F.struct(
         (-F.unix_micros(F.col("ingest_ts"))).alias("_neg"), F.col("source_file"), F.col("ingest_ts")
     )
@@ -333,8 +335,7 @@ def arrival_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
         ((F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)).alias("lag"),
     )
     q = exact_quantiles(lagged, ["event_date"], "lag", [0.5, 0.99], ["lag_p50", "lag_p99"])
-    mx = lagged.groupBy("event_date").agg(F.max("lag").alias("max_lag"))
-    return q.join(mx, "event_date").select("event_date", "rows", "lag_p50", "lag_p99", "max_lag")
+    return q.select("event_date", "rows", "lag_p50", "lag_p99", F.col("max_value").alias("max_lag"))
 
 
 ARRIVAL_LAG_BY_DAY_SQL = """

@@ -34,11 +34,16 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     accuracy: int = ACCURACY,
+    bracket: float | None = None,
 ) -> DataFrame:
-    """Per group: n (as `rows`) and one exact quantile column per prob."""
-    eps = 2.0 / accuracy
-    lows = [max(p - eps, 0.0) for p in probs]
-    highs = [min(p + eps, 1.0) for p in probs]
+    """Per group: n (as `rows`), one exact quantile column per prob, min_value and max_value.
+
+    Group keys must not be NULL.  `bracket` overrides the half-width of the
+    rank brackets (as a fraction of n); the default follows the accuracy.
+    """
+    eps = 2.0 / accuracy if bracket is None else bracket
+    lows = [min(max(p - eps, 0.0), 1.0) for p in probs]
+    highs = [min(max(p + eps, 0.0), 1.0) for p in probs]
     vals = df.select(*group, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     stats = vals.groupBy(*group).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -91,15 +96,20 @@ def exact_quantiles(
         return below, inside
 
     # The table of targets is one row per group and target; Spark broadcasts
-    # it only when its measured size is under the broadcast threshold.
+    # it only when its measured size is under the broadcast threshold.  It is
+    # materialized once (checkpointed to the shared folder when one is set),
+    # so the brackets are checked without recomputing the sketch pass.
     below, inside = bracketed(targets)
-    checked = targets.join(below, list(group) + ["_t"])
+    checked = _materialize(targets.join(below, list(group) + ["_t"]))
     ok = (F.col("_below") < F.col("_k")) & (F.col("_upto") >= F.col("_k"))
-    missed = checked.filter(~ok).select(*group, "rows", "_t", "_k", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"), "_min", "_max")
-    below2, inside2 = bracketed(missed)
-    inside_all = inside.join(checked.filter(ok).select(*group, "_t", "_k", "_below"), list(group) + ["_t"]).unionByName(
-        inside2.join(missed.join(below2, list(group) + ["_t"]).select(*group, "_t", "_k", "_below"), list(group) + ["_t"])
-    )
+    inside_all = inside.join(checked.filter(ok).select(*group, "_t", "_k", "_below"), list(group) + ["_t"])
+    missed = checked.filter(~ok)
+    if not missed.isEmpty():
+        missed = missed.select(*group, "rows", "_t", "_k", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"), "_min", "_max")
+        below2, inside2 = bracketed(missed)
+        inside_all = inside_all.unionByName(
+            inside2.join(missed.join(below2, list(group) + ["_t"]).select(*group, "_t", "_k", "_below"), list(group) + ["_t"])
+        )
     w = Window.partitionBy(*group, "_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     answers = (
         inside_all.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
@@ -110,7 +120,15 @@ def exact_quantiles(
     pivoted = answers.groupBy(*group).agg(
         *[F.max(F.when(F.col("_t") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)]
     )
-    return stats.select(*group, "rows").join(pivoted, list(group), "left")
+    per_group = checked.filter(F.col("_t") == 0).select(*group, "rows", F.col("_min").alias("min_value"), F.col("_max").alias("max_value"))
+    return per_group.join(pivoted, list(group), "left").select(*group, "rows", *names, "min_value", "max_value")
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small table: checkpoint it when the session has a checkpoint folder."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
 
 
 def rank_of(q: float, n: int) -> int:

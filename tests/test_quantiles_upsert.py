@@ -29,6 +29,18 @@ def test_exact_quantiles_with_skew_ties_and_nulls(spark):
                 assert got[g][name] == brute(vals, q), (g, name, accuracy)
 
 
+def test_missed_brackets_fall_back_to_the_whole_range(spark):
+    rnd = random.Random(3)
+    rows = [("a", float(rnd.randint(0, 9))) for _ in range(300)] + [("b", rnd.random()) for _ in range(50)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    # an inverted bracket misses on purpose, so every answer comes from the fallback pass
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.5, 0.99], ["p50", "p99"], bracket=-0.3).collect()}
+    for g in ("a", "b"):
+        vals = [v for k, v in rows if k == g]
+        assert (got[g]["p50"], got[g]["p99"]) == (brute(vals, 0.5), brute(vals, 0.99))
+        assert (got[g]["min_value"], got[g]["max_value"]) == (min(vals), max(vals))
+
+
 ORDER = ["ts", "seq"]
 
 
