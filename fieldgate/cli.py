@@ -27,6 +27,7 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="fieldgate", description="Run a dataflow spec on Spark.")
     p.add_argument("--spec", required=True, help="spec file path or JSON text")
     p.add_argument("--storage-root", default="", help="URI prefix for every spec path")
+    p.add_argument("--mount", action="append", default=[], metavar="PREFIX=URI", help="map a spec path prefix to a location")
     p.add_argument("--kafka-bootstrap", default=None, help="Kafka bootstrap servers for topic sinks")
     p.add_argument("--topic-log", default=None, help="folder that records topic messages instead of Kafka")
     p.add_argument("--run-ts", default=None, help="run timestamp (ISO-8601), default now")
@@ -60,8 +61,13 @@ def run_from_args(spark: SparkSession | None, argv: list[str]) -> tuple[int, lis
     else:
         writer = None
     spark = spark or SparkSession.builder.appName("fieldgate").getOrCreate()
+    mounts = dict(m.split("=", 1) for m in args.mount)
     settings = RunSettings(
-        storage_root=args.storage_root, topic_writer=writer, run_ts=parse_run_ts(args.run_ts), provenance=args.provenance
+        storage_root=args.storage_root,
+        mounts=mounts,
+        topic_writer=writer,
+        run_ts=parse_run_ts(args.run_ts),
+        provenance=args.provenance,
     )
     return 0, run_spec(spark, text, settings)
 

@@ -36,16 +36,26 @@ class RunSettings:
     """Where a run reads and writes.
 
     storage_root is put before every spec path (a filesystem URI such as
-    hdfs://namenode:8020 or a folder).  topic_writer delivers topic sinks.
+    hdfs://namenode:8020 or a folder); mounts map spec path prefixes to
+    other locations and take precedence.  topic_writer delivers topic sinks.
     provenance adds _file_name and _line_no to every record read.
     """
 
     storage_root: str = ""
+    mounts: dict[str, str] = field(default_factory=dict)
     topic_writer: TopicWriter | None = None
     run_ts: datetime | None = None
     provenance: bool = False
     stop_before: Callable[[dict, dict], bool] | None = None
 
+    def resolve(self, path: str) -> str:
+        """The location of a spec path: a mounted prefix, else under storage_root."""
+        for prefix in sorted(self.mounts, key=len, reverse=True):
+            bare = prefix.rstrip("/")
+            if path == bare or path.startswith(bare + "/"):
+                return self.mounts[prefix].rstrip("/") + path[len(bare):]
+        return self.storage_root.rstrip("/") + path
+
 
 @dataclass
 class Delivery:
@@ -103,7 +113,6 @@ def deliver_sinks(
     flow: dict | None = None,
 ) -> list[Delivery]:
     """Deliver each sink in order; the first failing write stops the rest."""
-    root = settings.storage_root.rstrip("/")
     deliveries = []
     for sink in sinks or []:
         if settings.stop_before is not None and settings.stop_before(flow or {}, sink):
@@ -115,7 +124,7 @@ def deliver_sinks(
             publish(df, sink["topics"], settings.topic_writer)
             dest = list(sink["topics"])
         else:
-            dest = [root + p for p in sink["paths"]]
+            dest = [settings.resolve(p) for p in sink["paths"]]
             write_json_copies(df, dest)
         deliveries.append(Delivery(flow_name, sink.get("name"), sink["format"], sink["input"], dest))
     return deliveries
@@ -129,7 +138,6 @@ def run_dataflow(
     bound: dict[str, DataFrame] | None = None,
 ) -> list[Delivery]:
     """Run one dataflow; `bound` supplies sources already read (such as a topic batch)."""
-    root = settings.storage_root.rstrip("/")
     bound = bound or {}
     scope: dict[str, DataFrame] = {}
     source_paths = []
@@ -137,10 +145,12 @@ def run_dataflow(
         if src["name"] in bound:
             scope[src["name"]] = bound[src["name"]]
             continue
-        path = root + src["path"]
+        path = settings.resolve(src["path"])
         source_paths.append(path)
         scope[src["name"]] = read_json_lines(spark, path, provenance=settings.provenance)
-    sink_paths = [root + p for s in flow.get("sinks") or [] if s.get("format") == "JSON" for p in s.get("paths") or []]
+    sink_paths = [
+        settings.resolve(p) for s in flow.get("sinks") or [] if s.get("format") == "JSON" for p in s.get("paths") or []
+    ]
     check_no_overlap(sink_paths, source_paths)
 
     persisted = []
