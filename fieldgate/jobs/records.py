@@ -379,6 +379,33 @@ def field_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Unicode White_Space, written out for DuckDB's regular expressions.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+FIELD_PROFILE_SQL = f"""
+WITH long AS (
+  SELECT 'name' AS column_name, name AS value FROM person_records
+  UNION ALL SELECT 'office', office FROM person_records
+  UNION ALL SELECT 'email', email FROM person_records
+  UNION ALL SELECT 'source_file', source_file FROM person_records
+  UNION ALL SELECT 'address.street', address.street FROM person_records
+  UNION ALL SELECT 'address.city', address.city FROM person_records
+  UNION ALL SELECT 'address.postcode', address.postcode FROM person_records),
+f AS (
+  SELECT column_name, value,
+         regexp_full_match(value, '{_WS}+') AS blank,
+         regexp_matches(value, '^{_WS}|{_WS}$') AS edge
+  FROM long)
+SELECT column_name, count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value = '') AS empty,
+       count(*) FILTER (WHERE blank) AS blank,
+       count(*) FILTER (WHERE NOT blank AND edge) AS padded,
+       count(DISTINCT value) AS distinct_values
+FROM f GROUP BY column_name
+"""
+
+
 def approx_distinct_persons_by_office(spark: SparkSession, root: str) -> DataFrame:
     """Rows and estimated distinct persons per office value (HyperLogLog++, ~1% error)."""
     return (

@@ -92,7 +92,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     by_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
-    return raw.join(splits, ["_path", "_block"]).select(
+    # One row per file split: no larger than the split list the driver already
+    # holds to plan the scan, so broadcasting it keeps the lines unshuffled.
+    return raw.join(F.broadcast(splits), ["_path", "_block"]).select(
         FILE_COLUMN,
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias(LINE_COLUMN),
         "value",

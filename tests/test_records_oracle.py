@@ -22,6 +22,7 @@ CASES = [
     (R.dedupe_exact_rows, R.DEDUPE_EXACT_ROWS_SQL),
     (R.latest_event_per_id, R.LATEST_EVENT_PER_ID_SQL),
     (R.arrival_lag_by_day, R.ARRIVAL_LAG_BY_DAY_SQL),
+    (R.field_profile, R.FIELD_PROFILE_SQL),
 ]
 
 
