@@ -427,3 +427,87 @@ def approx_age_quantiles_by_office(spark: SparkSession, root: str) -> DataFrame:
 def sample_rejects(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20260401) -> DataFrame:
     """A reproducible Bernoulli sample of rejected rows (a sampling report)."""
     return validate(person_records(spark, root), INTAKE_RULES).ko.sample(False, fraction, seed)
+
+
+def reject_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC ingest day: records, rejected, the day's reject rate and the trailing 7-day rate.
+
+    The daily aggregate is partial on the map side; the trailing window then
+    runs over one row per day.
+    """
+    df = _bad_flag(person_records(spark, root))
+    daily = df.groupBy(utc_date(F.col("ingest_ts")).alias("ingest_date")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("_bad")).alias("rejected")
+    )
+    # one row per calendar day, so a single ordered window is small
+    last_week = Window.orderBy(F.unix_date("ingest_date")).rangeBetween(-6, 0)
+    return daily.select(
+        "ingest_date",
+        "records",
+        "rejected",
+        (F.col("rejected") / F.col("records")).alias("reject_rate"),
+        (F.sum("rejected").over(last_week) / F.sum("records").over(last_week)).alias("trailing_7d_rate"),
+    )
+
+
+REJECT_RATE_TREND_SQL = """
+WITH d AS (
+  SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS ingest_date, count(*) AS records,
+         count(*) FILTER (WHERE office = '' OR age IS NULL) AS rejected
+  FROM person_records GROUP BY 1)
+SELECT ingest_date, records, rejected, rejected / records AS reject_rate,
+       sum(rejected) OVER w / sum(records) OVER w AS trailing_7d_rate
+FROM d WINDOW w AS (ORDER BY ingest_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+# A clean office code: three capital letters.
+CLEAN_OFFICE = "^[A-Z]{3}$"
+
+
+def office_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Office spellings that are not clean but become a clean code once trimmed and upper-cased.
+
+    One row per variant: office as written, the canonical code, the variant's
+    rows and the rows already using the canonical code exactly.
+    """
+    counts = person_records(spark, root).groupBy("office").agg(F.count(F.lit(1)).alias("rows"))
+    canonical = F.upper(F.trim(F.col("office")))
+    variants = counts.filter(~F.col("office").rlike(CLEAN_OFFICE) & canonical.rlike(CLEAN_OFFICE)).select(
+        "office", canonical.alias("canonical"), "rows"
+    )
+    clean = counts.filter(F.col("office").rlike(CLEAN_OFFICE)).select(
+        F.col("office").alias("canonical"), F.col("rows").alias("canonical_rows")
+    )
+    return variants.join(clean, "canonical", "left").select(
+        "office", "canonical", "rows", F.coalesce("canonical_rows", F.lit(0)).alias("canonical_rows")
+    )
+
+
+OFFICE_VARIANTS_SQL = """
+WITH c AS (SELECT office, count(*) AS rows FROM person_records GROUP BY office)
+SELECT v.office, upper(trim(v.office)) AS canonical, v.rows, coalesce(k.rows, 0) AS canonical_rows
+FROM c v LEFT JOIN c k ON k.office = upper(trim(v.office)) AND regexp_full_match(k.office, '[A-Z]{3}')
+WHERE NOT regexp_full_match(v.office, '[A-Z]{3}') AND regexp_full_match(upper(trim(v.office)), '[A-Z]{3}')
+"""
+
+
+def cross_file_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids delivered in more than one landing file: files, copies, first and last file."""
+    per_file = person_records(spark, root).groupBy("event_id", "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_file.groupBy("event_id")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.sum("_n").cast("long").alias("copies"),
+            F.min("source_file").alias("first_file"),
+            F.max("source_file").alias("last_file"),
+        )
+        .filter(F.col("files") > 1)
+    )
+
+
+CROSS_FILE_RETRIES_SQL = """
+SELECT event_id, count(DISTINCT source_file) AS files, count(*) AS copies,
+       min(source_file) AS first_file, max(source_file) AS last_file
+FROM person_records GROUP BY event_id HAVING count(DISTINCT source_file) > 1
+"""

@@ -23,6 +23,9 @@ CASES = [
     (R.latest_event_per_id, R.LATEST_EVENT_PER_ID_SQL),
     (R.arrival_lag_by_day, R.ARRIVAL_LAG_BY_DAY_SQL),
     (R.field_profile, R.FIELD_PROFILE_SQL),
+    (R.reject_rate_trend, R.REJECT_RATE_TREND_SQL),
+    (R.office_variants, R.OFFICE_VARIANTS_SQL),
+    (R.cross_file_retries, R.CROSS_FILE_RETRIES_SQL),
 ]
 
 
