@@ -294,14 +294,13 @@ DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM person_records"
 def latest_event_per_id(spark: SparkSession, root: str) -> DataFrame:
     """Per event_id: the last received version, and how many versions and copies exist.
 
-    Rows are shuffled once, by event_id; both the count of distinct rows and
-    the per-event pick then run inside each partition without another
-    exchange.  The chosen version is the smallest (-ingest time,
-    source_file) struct.  Event ids repeat only through retries, so no
-    partition holds a hot key.
+    Two aggregations, each partial on the map side: first per distinct row,
+    so exact copies (retries) collapse before any shuffle however many there
+    are, then per event_id over the distinct versions.  The chosen version
+    is the smallest (-ingest time, source_file) struct.
     """
     df = person_records(spark, root)
-    distinct_rows = df.repartition("event_id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     pick = F.struct(
         (-F.unix_micros(F.col("ingest_ts"))).alias("_neg"), F.col("source_file"), F.col("ingest_ts")
     )

@@ -27,9 +27,13 @@ def test_reject_filter_reaches_the_parquet_scan(spark, sf_dir):
     assert "ReadSchema: struct<event_id:bigint,age:bigint,office:string>" in text
 
 
-def test_latest_event_per_id_shuffles_once(spark, sf_dir):
-    text = plan_text(R.latest_event_per_id(spark, sf_dir))
-    assert text.count("Exchange hashpartitioning") == 1
+def test_latest_event_per_id_combines_before_each_shuffle(spark, sf_dir):
+    plan = plan_text(R.latest_event_per_id(spark, sf_dir))
+    lines = [l.strip(" :+-*") for l in plan.splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if line.startswith("Exchange")]
+    assert len(exchanges) == 2
+    for i in exchanges:
+        assert "Aggregate" in lines[i + 1], lines[i + 1]
 
 
 def test_scan_reads_only_needed_columns(spark, sf_dir):
