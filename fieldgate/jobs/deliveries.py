@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fieldgate.functions.rules import ERROR_COLUMN, VIOLATIONS_TYPE
 from fieldgate.jobs.records import EXAMPLE_RUN_TS, INTAKE_RULES, person_records

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Iterable, Mapping, Sequence
+from typing import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ def normalize_fields(fields: Iterable) -> list[tuple[str, str]]:
         if isinstance(f, Mapping):
             out.append((str(f["name"]), str(f["function"])))
         else:
-            name, fn = f  # type: Sequence
+            name, fn = f
             out.append((str(name), str(fn)))
     return out
 

@@ -74,3 +74,16 @@ def read_topic_json(spark, messages: DataFrame, staging: str) -> DataFrame:
     schema = infer_schema(spark, staging)
     keep = CORRUPT in schema.fieldNames()
     return parse_lines(text, schema, keep_corrupt_column=keep).drop("_corrupt")
+
+
+def kafka_batch(spark, bootstrap_servers: str, topics: list[str], **options: str) -> DataFrame:
+    """The upstream topics read as a batch, earliest to latest (needs Spark's Kafka connector)."""
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", "earliest")
+        .option("endingOffsets", "latest")
+        .options(**options)
+        .load()
+    )

@@ -1,7 +1,5 @@
 """Plan shape: validation stays narrow, JVM-side and pushed into the scan."""
 
-import os
-
 from fieldgate import validate
 from fieldgate.jobs import records as R
 from fieldgate.operators.validate import explode_violations

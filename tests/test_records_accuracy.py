@@ -6,7 +6,6 @@ import os
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 

@@ -1,8 +1,7 @@
 """Field rules and validate_fields: the behaviour contract on small built tables."""
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from fieldgate import EMPTY_ERROR, NULL_ERROR, RuleError, validate
 from fieldgate.functions.rules import compile_checks
