@@ -38,7 +38,9 @@ class RunSettings:
     storage_root is put before every spec path (a filesystem URI such as
     hdfs://namenode:8020 or a folder); mounts map spec path prefixes to
     other locations and take precedence.  topic_writer delivers topic sinks.
-    provenance adds _file_name and _line_no to every record read.
+    provenance adds _file_name and _line_no to every record read.  With
+    strict=False unknown rule names are skipped and a source that cannot be
+    read is left unbound (a step or sink that uses it still fails).
     """
 
     storage_root: str = ""
@@ -47,6 +49,7 @@ class RunSettings:
     run_ts: datetime | None = None
     provenance: bool = False
     stop_before: Callable[[dict, dict], bool] | None = None
+    strict: bool = True
 
     def resolve(self, path: str) -> str:
         """The location of a spec path: a mounted prefix, else under storage_root."""
@@ -70,13 +73,19 @@ class RunStopped(RuntimeError):
     """The run was stopped on purpose before a sink (see RunSettings.stop_before)."""
 
 
-def apply_steps(scope: dict[str, DataFrame], steps: list[dict] | None, run_ts: datetime | None) -> dict[str, DataFrame]:
+class UnboundName(KeyError):
+    """A step or sink reads a name that no source or earlier step bound."""
+
+
+def apply_steps(
+    scope: dict[str, DataFrame], steps: list[dict] | None, run_ts: datetime | None, strict: bool = True
+) -> dict[str, DataFrame]:
     """Apply steps in order, binding their outputs in `scope` (which is returned)."""
     for step in steps or []:
         params = step["params"]
-        source = scope[params["input"]]
+        source = _lookup(scope, params["input"], step.get("name"))
         if step["type"] == VALIDATE:
-            result = validate(source, params.get("validations") or [])
+            result = validate(source, params.get("validations") or [], strict=strict)
             scope[f"{step['name']}_ok"] = result.ok
             scope[f"{step['name']}_ko"] = result.ko
         elif step["type"] == ADD_FIELDS:
@@ -86,6 +95,13 @@ def apply_steps(scope: dict[str, DataFrame], steps: list[dict] | None, run_ts: d
     return scope
 
 
+def _lookup(scope: dict[str, DataFrame], name: str, user: str | None) -> DataFrame:
+    try:
+        return scope[name]
+    except KeyError:
+        raise UnboundName(f"{user!r} reads {name!r}, which is not bound (bound: {sorted(scope)})") from None
+
+
 def _writes_per_name(flow: dict) -> dict[str, int]:
     """How many writes each bound name feeds, through any later step."""
     parents: dict[str, str] = {}
@@ -117,7 +133,7 @@ def deliver_sinks(
     for sink in sinks or []:
         if settings.stop_before is not None and settings.stop_before(flow or {}, sink):
             raise RunStopped(f"stopped before sink {sink.get('name')!r}")
-        df = scope[sink["input"]]
+        df = _lookup(scope, sink["input"], sink.get("name"))
         if sink["format"] == "KAFKA":
             if settings.topic_writer is None:
                 raise ValueError("the spec has a topic sink but the run has no topic writer")
@@ -147,7 +163,13 @@ def run_dataflow(
             continue
         path = settings.resolve(src["path"])
         source_paths.append(path)
-        scope[src["name"]] = read_json_lines(spark, path, provenance=settings.provenance)
+        if src.get("format") != "JSON" and not settings.strict:
+            continue
+        try:
+            scope[src["name"]] = read_json_lines(spark, path, provenance=settings.provenance)
+        except Exception:
+            if settings.strict:
+                raise
     sink_paths = [
         settings.resolve(p) for s in flow.get("sinks") or [] if s.get("format") == "JSON" for p in s.get("paths") or []
     ]
@@ -156,11 +178,11 @@ def run_dataflow(
     persisted = []
     writes = _writes_per_name(flow)
     for src in flow["sources"]:
-        if writes.get(src["name"], 0) > 1:
+        if src["name"] in scope and writes.get(src["name"], 0) > 1:
             scope[src["name"]] = scope[src["name"]].persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(scope[src["name"]])
     try:
-        apply_steps(scope, flow.get("transformations"), run_ts)
+        apply_steps(scope, flow.get("transformations"), run_ts, settings.strict)
         return deliver_sinks(scope, flow.get("sinks") or [], settings, flow.get("name", ""), flow)
     finally:
         for df in persisted:
@@ -180,6 +202,8 @@ def run_spec(
     """
     settings = settings or RunSettings()
     problems = spec_problems(spec, bound_sources=set(bound or ()))
+    if not settings.strict:
+        problems = [p for p in problems if not (": unknown rule " in p or "only JSON can be read" in p)]
     if problems:
         raise SpecError(problems)
     doc = parse_spec(spec)
