@@ -60,7 +60,8 @@ def intake_new_files(
     if not new:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     run = (known.agg(F.max("run")).first()[0] or 0) + 1
-    records = with_route(read_json_lines(spark, new, provenance=True), rules)
+    # the new files feed two writes (rejects and ledger), so they are read once
+    records = with_route(read_json_lines(spark, new, provenance=True), rules).persist()
     rejects = records.filter(F.col("route") == "ko").drop("route")
     write_json(rejects, f"{discards.rstrip('/')}/run={run}")
     entries = records.groupBy(F.col(FILE_COLUMN).alias("file_name")).agg(
@@ -74,5 +75,8 @@ def intake_new_files(
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
     )
-    entries.write.mode("append").parquet(ledger)
+    try:
+        entries.write.mode("append").parquet(ledger)
+    finally:
+        records.unpersist()
     return read_ledger(spark, ledger).filter(F.col("run") == run)

@@ -117,8 +117,8 @@ def hourly_quality_stream(
     """Per topic and event-time hour: messages, rejected, empty office, null age.
 
     No watermark: a message days late still updates its hour.  The state is
-    one row per topic and hour, so it grows with time, not with data.  Each
-    batch's updated hours replace theirs in the versioned table.
+    one row per topic and hour, so it grows with time, not with data, and
+    each micro-batch writes the complete (small) table as a new version.
     """
     decoded = decode_persons(messages).filter(F.col("event_time").isNotNull())
     checks = compile_checks(decoded.schema, rules)
@@ -135,9 +135,9 @@ def hourly_quality_stream(
     table = VersionedTable(messages.sparkSession, table_root, StructType.fromDDL(HOURLY_SCHEMA))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.replace_rows(batch_id + 1, batch, ["topic", "window_start"])
+        table.write(batch_id + 1, batch)
 
-    return _start(counts, checkpoint, each_batch, trigger, mode="update")
+    return _start(counts, checkpoint, each_batch, trigger, mode="complete")
 
 
 CURRENT_SCHEMA = (
