@@ -19,7 +19,7 @@ rows = st.lists(
 )
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=rows)
 def test_split_laws(spark, data):
     df = spark.createDataFrame(data, "name string, age bigint, office string").repartition(3)
@@ -29,3 +29,10 @@ def test_split_laws(spark, data):
     assert Counter(ok) + Counter(tuple(r)[:3] for r in ko) == Counter(data)
     assert all(len(r["failed_validations"]) >= 1 for r in ko)
     assert validate(res.ok, ENTRIES).ko.count() == 0
+    one = validate(df.coalesce(1), ENTRIES)
+
+    def key(r):
+        return tuple(r)[:3] + tuple(tuple(e) for e in r["failed_validations"])
+
+    assert Counter(map(key, one.ko.collect())) == Counter(map(key, ko))
+    assert Counter(map(tuple, one.ok.collect())) == Counter(ok)

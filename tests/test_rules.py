@@ -128,3 +128,19 @@ def test_checks_have_non_null_predicates(spark):
     checks = compile_checks(df.schema, [("office", ["notEmpty", "notNull"]), ("age", ["notNull"])])
     row = df.select(*[c.predicate.alias(f"p{i}") for i, c in enumerate(checks)]).first()
     assert all(v is not None for v in row)
+
+
+def test_add_fields_replaces_in_place_ignoring_case_and_appends_others(spark):
+    from datetime import datetime, timezone
+
+    from fieldgate import add_fields
+    from fieldgate.functions.stamps import UnknownFunction
+
+    run_ts = datetime(2026, 4, 1, tzinfo=timezone.utc)
+    df = spark.createDataFrame([("a", "x", 1)], "name string, Ingest_TS string, n int")
+    out = add_fields(df, [("dt", "current_timestamp"), ("ingest_ts", "current_timestamp")], run_ts)
+    assert [c.lower() for c in out.columns] == ["name", "ingest_ts", "n", "dt"]
+    row = out.first()
+    assert row[1] == row[3] == datetime(2026, 4, 1)
+    with pytest.raises(UnknownFunction):
+        add_fields(df, [("dt", "current_timestamp"), ("uid", "uuid")])
