@@ -21,10 +21,6 @@ from fieldgate.sinks.files import read_json_folder, write_json, write_json_copie
 from fieldgate.sinks.topics import FolderTopicLog, publish
 
 
-def ko_schema(df: DataFrame) -> StructType:
-    return validate(df, INTAKE_RULES).ko.schema
-
-
 def write_rejects(spark: SparkSession, root: str, folder: str) -> StructType:
     """Write the intake rejects of person_records as JSON Lines; return their schema."""
     ko = validate(person_records(spark, root), INTAKE_RULES).ko
