@@ -176,7 +176,11 @@ def split_quarantine(lines: DataFrame, schema: StructType = PERSON_SCHEMA) -> tu
     declared value does not fit its type.  Quarantined rows keep file, line
     number and the raw text; parsed rows continue without the raw text.
     """
-    parsed = parse_lines(lines, schema, keep_corrupt_column=True)
+    return split_parsed(parse_lines(lines, schema, keep_corrupt_column=True))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the output of parse_lines into (parsed rows, quarantined raw lines)."""
     good = parsed.filter(~F.col("_corrupt")).drop(CORRUPT, "_corrupt")
     bad = parsed.filter(F.col("_corrupt")).select(
         F.col(FILE_COLUMN).alias("file_name"), F.col(LINE_COLUMN).alias("line_no"), F.col(CORRUPT).alias("line")
