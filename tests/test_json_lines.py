@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldgate import validate
 from fieldgate.sources.json_lines import PERSON_SCHEMA, read_json_lines, read_lines, split_quarantine
 
+# made-up records for the test, including deliberately broken lines
 EDGE_LINES = [
     '{"id":1,"age":30,"office":"A"}',
     '{"id":2,"age":30,"office":null}',

@@ -9,6 +9,7 @@ from fieldgate import validate
 
 ENTRIES = [("office", ["notEmpty"]), ("age", ["notNull"]), ("name", ["notEmpty", "notNull"])]
 
+# generated made-up rows, odd values included
 rows = st.lists(
     st.tuples(
         st.one_of(st.none(), st.sampled_from(["", " ", "Ana", "ANA", "Ána", "x" * 50])),

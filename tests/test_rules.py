@@ -10,6 +10,7 @@ from fieldgate.operators.validate import collect_errors, with_violations
 UNIT_SCHEMA = StructType(
     [StructField("name", StringType()), StructField("age", IntegerType()), StructField("office", StringType())]
 )
+# made-up person rows for the test
 UNIT_ROWS = [("Xabier", 39, ""), ("Miguel", None, "RIO"), ("Fran", 31, "RIO")]
 
 

@@ -10,6 +10,7 @@ from fieldgate.functions.jsontext import row_to_json
 from fieldgate.sinks import FolderTopicLog, OverlappingPaths, check_no_overlap, message_frame, publish, read_json_folder, write_json, write_json_copies
 
 SCHEMA = "id bigint, name string, age bigint, ts timestamp, tags array<string>, addr struct<city:string,zip:string>, x double"
+# made-up rows for the test
 ROWS = [
     (1, "Ana", 30, datetime(2026, 1, 1, 0, 0, 1, 123456, tzinfo=timezone.utc), [], ("Bilbao", None), 1.5),
     (2, "", None, None, ["a", "b"], None, None),
