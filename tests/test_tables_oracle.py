@@ -20,6 +20,7 @@ CASES = [
     (L.schema_drift_by_file, L.SCHEMA_DRIFT_BY_FILE_SQL),
     (L.retry_file_detection, L.RETRY_FILE_DETECTION_SQL),
     (S.latest_spec_versions, S.LATEST_SPEC_VERSIONS_SQL),
+    (S.spec_rule_changes, S.SPEC_RULE_CHANGES_SQL),
     (T.topic_duplicate_payloads, T.TOPIC_DUPLICATE_PAYLOADS_SQL),
     (D.sink_json_multi_path, D.SINK_JSON_MULTI_PATH_SQL),
     (D.route_sinks, D.ROUTE_SINKS_SQL),
