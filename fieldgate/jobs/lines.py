@@ -112,8 +112,13 @@ def retry_file_detection(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.col("file_name") != F.col("copy_of"))
         .select("file_name", "copy_of", "lines")
     )
-    a = lines.select("file_name", "line_no", F.col("line").alias("_a"))
-    b = lines.select(F.col("file_name").alias("copy_of"), "line_no", F.col("line").alias("_b"))
+    # only lines of candidate copies and of their originals take part in the comparison
+    a = lines.join(candidates.select("file_name"), "file_name", "left_semi").select(
+        "file_name", "line_no", F.col("line").alias("_a")
+    )
+    b = lines.join(candidates.select(F.col("copy_of").alias("file_name")).distinct(), "file_name", "left_semi").select(
+        F.col("file_name").alias("copy_of"), "line_no", F.col("line").alias("_b")
+    )
     matched = (
         candidates.join(a, "file_name")
         .join(b, ["copy_of", "line_no"])
