@@ -1,11 +1,8 @@
-"""Duplicate handling: exact repeated rows and latest version per key."""
+"""Exact repeated rows."""
 
 from __future__ import annotations
 
-from typing import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
@@ -15,15 +12,3 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
     costs one shuffle record per partition, not one per copy.
     """
     return df.distinct()
-
-
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The row that sorts first by `order` within each key.
-
-    Done as a grouped max over a struct of the ordering columns and the row, so
-    the aggregate is partial on the map side; a hot key never gathers all its
-    rows in one task.
-    """
-    cols = [c for c in df.columns if c not in key]
-    ranked = df.select(*key, F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("_row")).alias("_k"))
-    return ranked.groupBy(*key).agg(F.max("_k").alias("_k")).select(*key, "_k._row.*")
