@@ -161,12 +161,10 @@ def read_json_lines(
     if provenance:
         # provenance of this read wins over same-named fields carried by the data
         schema = StructType([f for f in schema.fields if f.name not in (FILE_COLUMN, LINE_COLUMN)])
-    if provenance:
         lines = read_lines(spark, path)
     else:
         lines = spark.read.text(source_folder(path))
-    out = parse_lines(lines, schema, keep_corrupt_column=keep).drop("_corrupt")
-    return out
+    return parse_lines(lines, schema, keep_corrupt_column=keep).drop("_corrupt")
 
 
 def split_quarantine(lines: DataFrame, schema: StructType = PERSON_SCHEMA) -> tuple[DataFrame, DataFrame]:
