@@ -71,9 +71,13 @@ def source_folder(path):
 
 
 def with_file_metadata(text: DataFrame) -> DataFrame:
-    """Lines of a text source (batch or stream) with the file metadata numbering needs."""
+    """Lines of a text source (batch or stream) with the file metadata numbering needs.
+
+    Columns discovered from `key=value` folders are kept after `value`.
+    """
     return text.select(
         F.col("value"),
+        *[F.col(c) for c in text.columns if c != "value"],
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias(FILE_COLUMN),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -94,15 +98,20 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
     # One row per file split: no larger than the split list the driver already
     # holds to plan the scan, so broadcasting it keeps the lines unshuffled.
+    extra = [c for c in raw.columns if c not in ("value", "_path", FILE_COLUMN, "_block", "_rid")]
     return raw.join(F.broadcast(splits), ["_path", "_block"]).select(
         FILE_COLUMN,
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias(LINE_COLUMN),
         "value",
+        *extra,
     )
 
 
 def read_lines(spark: SparkSession, path) -> DataFrame:
-    """Raw lines with their file name and 1-based line number: _file_name, _line_no, value."""
+    """Raw lines with their file name and 1-based line number: _file_name, _line_no, value.
+
+    Columns discovered from `key=value` folders follow `value`.
+    """
     return number_lines(with_file_metadata(spark.read.text(source_folder(path))))
 
 
@@ -159,11 +168,12 @@ def read_json_lines(
     else:
         keep = True
     if provenance:
-        # provenance of this read wins over same-named fields carried by the data
-        schema = StructType([f for f in schema.fields if f.name not in (FILE_COLUMN, LINE_COLUMN)])
         lines = read_lines(spark, path)
     else:
         lines = spark.read.text(source_folder(path))
+    # provenance and folder-discovered columns come from the read, not the JSON text
+    taken = {c for c in lines.columns if c != "value"}
+    schema = StructType([f for f in schema.fields if f.name not in taken])
     return parse_lines(lines, schema, keep_corrupt_column=keep).drop("_corrupt")
 
 

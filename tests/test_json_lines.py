@@ -89,3 +89,14 @@ def test_escaped_and_raw_unicode_read_the_same(spark, scratch):
     write(scratch, "u.json", ['{"name":"Zé"}', '{"name":"Z\\u00e9"}'])
     names = {r["name"] for r in read_json_lines(spark, scratch).collect()}
     assert names == {"Zé"}
+
+
+def test_key_value_folders_become_columns(spark, scratch):
+    write(os.path.join(scratch, "day=2026-01-01"), "a.json", ['{"k":1}', '{"k":2}'])
+    write(os.path.join(scratch, "day=2026-01-02"), "b.json", ['{"k":3}'])
+    plain = read_json_lines(spark, scratch)
+    assert sorted((str(r["day"]), r["k"]) for r in plain.collect()) == [("2026-01-01", 1), ("2026-01-01", 2), ("2026-01-02", 3)]
+    withp = read_json_lines(spark, scratch, provenance=True)
+    assert sorted((r["_file_name"], r["_line_no"], str(r["day"]), r["k"]) for r in withp.collect()) == [
+        ("a.json", 1, "2026-01-01", 1), ("a.json", 2, "2026-01-01", 2), ("b.json", 1, "2026-01-02", 3)
+    ]
