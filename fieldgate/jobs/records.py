@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldgate.functions.jsontext import row_to_json
-from fieldgate.functions.rules import ERROR_COLUMN, compile_checks, any_violation, violations_column
+from fieldgate.functions.rules import ERROR_COLUMN, any_violation, compile_checks
 from fieldgate.functions.stamps import new_run_ts, utc_date
 from fieldgate.operators.dedupe import drop_exact_repeats
 from fieldgate.operators.enrich import add_fields
 from fieldgate.operators.quantiles import exact_quantiles
-from fieldgate.operators.validate import explode_violations, validate
+from fieldgate.operators.validate import explode_violations, validate, violation_total_columns, violation_totals
 from fieldgate.sources.tables import read_table
 
 # The intake rule list: office must not be '', then age must not be NULL.
@@ -114,27 +114,17 @@ FROM person_records WHERE office = '' OR age IS NULL
 
 
 def violation_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Violations per (field, error) and their share of all input rows.
-
-    One aggregate counts every check at once; its single row is unpivoted.
-    """
-    df = person_records(spark, root)
-    checks = compile_checks(df.schema, INTAKE_RULES)
-    totals = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.array(
-            *[
-                F.struct(F.lit(c.field).alias("field"), F.lit(c.error).alias("error"), F.count_if(c.predicate).alias("n"))
-                for c in checks
-            ]
-        ).alias("_c"),
-    )
-    per_check = totals.select("_n", F.explode("_c").alias("c"))
+    """Violations per (field, error) and their share of all input rows, from one aggregate."""
+    totals = violation_totals(person_records(spark, root), INTAKE_RULES)
     return (
-        per_check.groupBy(F.col("c.field").alias("field"), F.col("c.error").alias("error"))
-        .agg(F.sum("c.n").cast("long").alias("violations"), F.first("_n").alias("_n"))
-        .filter(F.col("violations") > 0)
-        .select("field", "error", "violations", (F.col("violations") / F.col("_n")).alias("share"))
+        totals.select("records", F.explode("by_rule").alias("r"))
+        .filter(F.col("r.violations") > 0)
+        .select(
+            F.col("r.field").alias("field"),
+            F.col("r.error").alias("error"),
+            F.col("r.violations").alias("violations"),
+            (F.col("r.violations") / F.col("records")).alias("share"),
+        )
     )
 
 
@@ -195,18 +185,16 @@ def run_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     df = person_records(spark, root)
     checks = compile_checks(df.schema, INTAKE_RULES)
     empty_office, null_age = checks[0].predicate, checks[1].predicate
-    bad = any_violation(checks)
-    agg = df.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(~bad).alias("valid"),
-        F.count_if(bad).alias("rejected"),
-        F.sum(F.size(violations_column(checks))).cast("long").alias("violations"),
-        F.count_if(empty_office).alias("empty_office"),
-        F.count_if(null_age).alias("null_age"),
-        F.count_if(empty_office & null_age).alias("both"),
-    )
-    return agg.withColumn("violations", F.coalesce("violations", F.lit(0).cast("long"))).withColumn(
-        "balanced", (F.col("valid") + F.col("rejected")) == F.col("records")
+    totals = df.agg(*violation_total_columns(df.schema, INTAKE_RULES), F.count_if(empty_office & null_age).alias("both"))
+    return totals.select(
+        "records",
+        "valid",
+        "rejected",
+        "violations",
+        F.col("by_rule")[0]["violations"].alias("empty_office"),
+        F.col("by_rule")[1]["violations"].alias("null_age"),
+        "both",
+        ((F.col("valid") + F.col("rejected")) == F.col("records")).alias("balanced"),
     )
 
 

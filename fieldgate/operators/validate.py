@@ -76,3 +76,39 @@ def explode_violations(df: DataFrame, *keep: str) -> DataFrame:
 def collect_errors(df: DataFrame, entries: Iterable, *keep: str, strict: bool = True) -> DataFrame:
     """Every violation of every rejected row, in rule order."""
     return explode_violations(validate(df, entries, strict=strict).ko, *keep)
+
+
+def violation_total_columns(schema, entries: Iterable, strict: bool = True) -> list:
+    """Aggregate expressions of a validation reconciliation (see violation_totals)."""
+    checks = compile_checks(schema, entries, strict=strict)
+    bad = any_violation(checks)
+    pairs: list[tuple[str, str]] = []
+    for c in checks:
+        if (c.field, c.error) not in pairs:
+            pairs.append((c.field, c.error))
+    per_pair = []
+    for field, error in pairs:
+        n = sum(
+            (F.count_if(c.predicate) for c in checks if (c.field, c.error) == (field, error)),
+            F.lit(0).cast("long"),
+        )
+        per_pair.append(F.struct(F.lit(field).alias("field"), F.lit(error).alias("error"), n.alias("violations")))
+    total = sum((F.count_if(c.predicate) for c in checks), F.lit(0).cast("long"))
+    by_rule = F.array(*per_pair) if per_pair else F.array().cast("array<struct<field:string,error:string,violations:bigint>>")
+    return [
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~bad).alias("valid"),
+        F.count_if(bad).alias("rejected"),
+        total.alias("violations"),
+        by_rule.alias("by_rule"),
+    ]
+
+
+def violation_totals(df: DataFrame, entries: Iterable, strict: bool = True) -> DataFrame:
+    """One-row reconciliation of a validation, in a single aggregate.
+
+    Columns: records, valid, rejected, violations, and by_rule, the list of
+    (field, error, violations) per check in rule order (a repeated check
+    appears once with its total).  valid + rejected always equals records.
+    """
+    return df.agg(*violation_total_columns(df.schema, entries, strict=strict))

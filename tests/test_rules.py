@@ -145,3 +145,13 @@ def test_add_fields_replaces_in_place_ignoring_case_and_appends_others(spark):
     assert row[1] == row[3] == datetime(2026, 4, 1)
     with pytest.raises(UnknownFunction):
         add_fields(df, [("dt", "current_timestamp"), ("uid", "uuid")])
+
+
+def test_violation_totals_reconcile(spark):
+    from fieldgate.operators.validate import violation_totals
+
+    df = spark.createDataFrame([(None, ""), (1, ""), (None, "A"), (2, "B")], "age bigint, office string")
+    entries = [("office", ["notEmpty"]), ("age", ["notNull"]), ("office", ["notEmpty"])]
+    row = violation_totals(df, entries).first()
+    assert (row["records"], row["valid"], row["rejected"], row["violations"]) == (4, 1, 3, 6)
+    assert [tuple(r) for r in row["by_rule"]] == [("office", EMPTY_ERROR, 4), ("age", NULL_ERROR, 2)]
