@@ -1,4 +1,4 @@
-"""Field rules and validate_fields: the behaviour contract on small built tables."""
+"""Field rules and validate_fields: expected behaviour on small built tables."""
 
 import pytest
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType

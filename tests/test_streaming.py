@@ -69,8 +69,8 @@ def test_file_stream_restart_processes_each_file_once(spark, scratch):
     log, discards, ck = FolderTopicLog(scratch + "/topics"), scratch + "/discards", scratch + "/ck"
     # made-up landed files
     files = {f"f{i}.json": [json.dumps({"event_id": i * 10 + j, "age": None if j == 1 else 20, "office": "X"}) for j in range(3)] for i in range(4)}
-    for round_ in (["f0.json", "f1.json"], ["f2.json", "f3.json"]):
-        for name in round_:
+    for arrival in (["f0.json", "f1.json"], ["f2.json", "f3.json"]):
+        for name in arrival:
             with open(os.path.join(watched, name), "w") as fh:
                 fh.write("\n".join(files[name]) + "\n")
         q = file_stream.validate_file_stream(
