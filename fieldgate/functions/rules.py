@@ -5,7 +5,7 @@ row violates the rule.  Every predicate is built to be true or false, never
 NULL, so "has a violation" and "has none" split the input exactly in two.
 
 Only two rules exist, and their names and messages are part of the output
-part of the output of every validation: consumers of rejected rows match on them.
+of every validation: consumers of rejected rows match on them.
 """
 
 from __future__ import annotations
