@@ -1,7 +1,7 @@
 """Command-line entry point: check a dataflow spec, then run it.
 
-    spark-submit -m fieldgate.cli --spec spec.json --storage-root hdfs://nn:8020 \\
-        --kafka-bootstrap broker:9092
+    spark-submit --py-files fieldgate.zip fieldgate/cli.py --spec spec.json \\
+        --storage-root hdfs://nn:8020 --kafka-bootstrap broker:9092
 
 The spec is a file path or the JSON text itself.  Topic sinks go to Kafka
 when --kafka-bootstrap is given, else to an append-only folder log named by
