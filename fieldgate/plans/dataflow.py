@@ -21,6 +21,7 @@ from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fieldgate.functions.stamps import new_run_ts
 from fieldgate.operators.enrich import add_fields
@@ -165,8 +166,10 @@ def run_dataflow(
         source_paths.append(path)
         if src.get("format") != "JSON" and not settings.strict:
             continue
+        # an optional DDL schema on the source skips the inference pass over every line
+        schema = StructType.fromDDL(src["schema"]) if src.get("schema") else None
         try:
-            scope[src["name"]] = read_json_lines(spark, path, provenance=settings.provenance)
+            scope[src["name"]] = read_json_lines(spark, path, schema=schema, provenance=settings.provenance)
         except Exception:
             if settings.strict:
                 raise

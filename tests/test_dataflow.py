@@ -130,3 +130,17 @@ def test_lenient_runs_skip_unknown_rules_and_unreadable_sources(spark, scratch):
     run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=log, run_ts=RUN_TS, strict=False))
     names = sorted(json.loads(r["value"])["name"] for r in log.read(spark, "person").collect())
     assert names == ["Fran", "Miguel"]
+
+
+def test_declared_source_schema_skips_inference(spark, scratch):
+    land(scratch, SAMPLE_LINES + ['{"name":"Eve","age":"x","office":"RIO"}'])
+    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
+    spec["dataflows"][0]["sources"][0]["schema"] = "name string, age bigint, office string"
+    log = FolderTopicLog(os.path.join(scratch, "topics"))
+    run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=log, run_ts=RUN_TS))
+    assert [r["value"] for r in log.read(spark, "person").collect()] == [
+        '{"name":"Fran","age":31,"office":"RIO","dt":"2025-01-01T00:00:00.000Z"}'
+    ]
+    rejects = [json.loads(r["value"]) for r in spark.read.text(os.path.join(scratch, "discards", "person")).collect()]
+    eve = [r for r in rejects if r.get("name") == "Eve"]
+    assert eve and eve[0]["_corrupt_record"] and eve[0]["failed_validations"] == [{"field": "age", "error": "Field cannot be null"}]
