@@ -74,3 +74,36 @@ def test_multi_topic_frame_and_folder_log(spark, scratch):
     publish(df, ["t1"], log)
     counts = {r["topic"]: r["count"] for r in log.read(spark).groupBy("topic").count().collect()}
     assert counts == {"t1": 6, "t2": 3}
+
+
+class _Recorder:
+    """Stands in for a DataFrame and its writer, recording the calls made on them."""
+
+    def __init__(self):
+        self.calls = []
+
+    def __getattr__(self, name):
+        def call(*args, **kwargs):
+            self.calls.append((name, args, kwargs))
+            return self
+
+        return call
+
+    @property
+    def write(self):
+        self.calls.append(("write", (), {}))
+        return self
+
+
+def test_kafka_writer_sends_topic_column_and_value_only():
+    from fieldgate.sinks.topics import KafkaWriter
+
+    frame = _Recorder()
+    KafkaWriter("broker:9092", acks="all").write(frame)
+    names = [c[0] for c in frame.calls]
+    assert names[:2] == ["selectExpr", "write"] and names[-1] == "save"
+    assert frame.calls[0][1] == ("topic", "CAST(value AS STRING) AS value")
+    assert ("format", ("kafka",), {}) in frame.calls
+    assert ("option", ("kafka.bootstrap.servers", "broker:9092"), {}) in frame.calls
+    assert ("options", (), {"acks": "all"}) in frame.calls
+    assert not any(c[0] == "option" and c[1][0] == "topic" for c in frame.calls)
