@@ -131,3 +131,18 @@ def test_sink_kafka_messages_are_the_valid_rows(spark, sf_dir):
     assert per_topic == {"person-valid": valid, "person-audit": valid}
     one = json.loads(msgs.first()["value"])
     assert one["dt"] == "2026-04-01T00:00:00.000Z" and list(one)[-1] == "dt"
+
+
+def test_invalid_utf8_payloads_decode_like_python(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from fieldgate.sources.topic import payload_text
+
+    root = os.path.join(data_dir, "sf0.1")
+    raw = {(t, p, o): bytes(v) for t, p, o, v in _rows(root, "person_topic", 'topic, "partition", "offset", value') if v is not None}
+    got = spark.read.parquet(os.path.join(root, "person_topic.parquet")).select(
+        "topic", "partition", "offset", payload_text(F.col("value")).alias("t")
+    )
+    texts = {(r["topic"], r["partition"], r["offset"]): r["t"] for r in got.collect()}
+    for key, b in raw.items():
+        assert texts[key] == b.decode("utf-8", "replace"), key
