@@ -138,8 +138,8 @@ def parse_lines(lines: DataFrame, schema: StructType, keep_corrupt_column: bool
     """
     full = _with_corrupt(schema)
     cols = [c for c in lines.columns if c != "value"]
-    parsed = lines.filter(~blank()).select(*cols, F.from_json("value", full, PARSE_OPTIONS).alias("_j"))
-    out = parsed.select(*cols, *[F.col("_j").getField(n).alias(n) for n in full.fieldNames()]).withColumn(
+    parsed = lines.filter(~blank()).select(*cols, "value", F.from_json("value", full, PARSE_OPTIONS).alias("_j"))
+    out = parsed.select(*cols, *object_fields(F.col("value"), F.col("_j"), full)).withColumn(
         "_corrupt", F.col(CORRUPT).isNotNull()
     )
     if not keep_corrupt_column:
@@ -147,6 +147,21 @@ def parse_lines(lines: DataFrame, schema: StructType, keep_corrupt_column: bool
     return out
 
 
+def object_fields(text, parsed, schema: StructType) -> list:
+    """The fields of a from_json result, all NULL unless the text is a JSON object.
+
+    The parser keeps what it read before an error, so a line cut short
+    inside a nested object would keep its first fields.  A flagged line
+    keeps them only when it is still a well-formed object (a value did not
+    fit its type); the object check runs for flagged lines only.
+    """
+    is_object = F.when(parsed.getField(CORRUPT).isNull(), F.lit(True)).otherwise(F.json_object_keys(text).isNotNull())
+    return [
+        (parsed.getField(n) if n == CORRUPT else F.when(is_object, parsed.getField(n))).alias(n)
+        for n in schema.fieldNames()
+    ]
+
+
 def read_json_lines(
     spark: SparkSession,
     path: str,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from fieldgate.sources.json_lines import CORRUPT, PARSE_OPTIONS
+from fieldgate.sources.json_lines import CORRUPT, PARSE_OPTIONS, object_fields
 
 # Declared payload of a person event message; legacy producers send `ts`
 # (epoch milliseconds) instead of `event_ts`.
@@ -39,8 +39,11 @@ def payload_text(value: Column) -> Column:
 
 def decode_persons(messages: DataFrame) -> DataFrame:
     """Message coordinates plus decoded person fields, event_time and parsed."""
-    j = F.from_json(payload_text(F.col("value")), PAYLOAD_SCHEMA, PARSE_OPTIONS)
-    out = messages.select(*MESSAGE_KEY, "timestamp", j.alias("_p"))
+    text = payload_text(F.col("value"))
+    parsed = F.from_json(text, PAYLOAD_SCHEMA, PARSE_OPTIONS)
+    staged = messages.select(*MESSAGE_KEY, "timestamp", text.alias("_t"), parsed.alias("_j"))
+    fields = F.struct(*object_fields(F.col("_t"), F.col("_j"), PAYLOAD_SCHEMA))
+    out = staged.select(*MESSAGE_KEY, "timestamp", fields.alias("_p"), F.col("_j").isNull().alias("_null"))
     return out.select(
         *MESSAGE_KEY,
         "timestamp",
@@ -50,7 +53,7 @@ def decode_persons(messages: DataFrame) -> DataFrame:
         F.col("_p.office").alias("office"),
         F.col("_p.age").alias("age"),
         F.coalesce(F.col("_p.event_ts"), F.timestamp_millis(F.col("_p.ts"))).alias("event_time"),
-        (F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()).alias("parsed"),
+        (~F.col("_null") & F.col(f"_p.{CORRUPT}").isNull()).alias("parsed"),
     )
 
 

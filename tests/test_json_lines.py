@@ -100,3 +100,15 @@ def test_key_value_folders_become_columns(spark, scratch):
     assert sorted((r["_file_name"], r["_line_no"], str(r["day"]), r["k"]) for r in withp.collect()) == [
         ("a.json", 1, "2026-01-01", 1), ("a.json", 2, "2026-01-01", 2), ("b.json", 1, "2026-01-02", 3)
     ]
+
+
+def test_line_cut_inside_a_nested_object_reads_as_all_null(spark, scratch):
+    # made-up lines: one cut short inside a nested object, one with an unfit value
+    write(scratch, "c.json", ['{"a":1,"b":{"c":2}}', '{"a":1,"b":{"c"', '{"a":"x","b":{"c":3}}'])
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL("a bigint, b struct<c:bigint>")
+    rows = read_json_lines(spark, scratch, schema=schema, provenance=True).orderBy("_line_no").collect()
+    assert [(r["a"], r["b"]["c"] if r["b"] else None, r["_corrupt_record"] is not None) for r in rows] == [
+        (1, 2, False), (None, None, True), (None, 3, True)
+    ]
