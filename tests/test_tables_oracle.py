@@ -47,7 +47,9 @@ def _fits_long(v):
     return isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63
 
 
-def test_topic_decode_against_python(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+def test_topic_decode_against_python(spark, data_dir, which):
+    sf_dir = os.path.join(data_dir, which)
     got = {(r["topic"], r["partition"], r["offset"]): r for r in T.topic_decode(spark, sf_dir).collect()}
     for topic, part, off, value in _rows(sf_dir, "person_topic", 'topic, "partition", "offset", value'):
         r = got[(topic, part, off)]
