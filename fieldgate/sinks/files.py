@@ -45,8 +45,13 @@ def write_json(
 
     Overwrite replaces the whole folder, even with zero rows.  With
     partition_by and replace_partitions, only the partitions that receive
-    rows are replaced and the others stay.
+    rows are replaced and the others stay.  Partitioned writes are
+    rebalanced by the partition columns first, so each partition gets a few
+    files rather than one per task, and a hot partition is split by adaptive
+    execution instead of landing in one task.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).options(**JSON_OPTIONS)
     if partition_by:
         w = w.partitionBy(*partition_by)
