@@ -63,9 +63,10 @@ class FolderTopicLog:
         self.root = root.rstrip("/")
 
     def write(self, frame: DataFrame) -> None:
-        frame.select("topic", F.col("value").cast("string").alias("value")).write.mode("append").partitionBy(
-            "topic"
-        ).parquet(self.root)
+        # rebalanced by topic: a few files per topic, a busy topic split across tasks
+        frame.select("topic", F.col("value").cast("string").alias("value")).hint("rebalance", "topic").write.mode(
+            "append"
+        ).partitionBy("topic").parquet(self.root)
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         schema = "value string, topic string"
