@@ -57,23 +57,27 @@ def decode_persons(messages: DataFrame) -> DataFrame:
     )
 
 
-def read_topic_json(spark, messages: DataFrame, staging: str) -> DataFrame:
+def read_topic_json(spark, messages: DataFrame, staging: str | None = None) -> DataFrame:
     """Topic messages read like a JSON Lines source, keeping their coordinates.
 
     The payloads are decoded as UTF-8, the schema is inferred over all of
-    them (they are staged once as JSON Lines below `staging` for Spark's
-    schema inference) and each payload is parsed into one record.  Records
-    start with `_topic`, `_partition` and `_offset`.
+    them (they are staged once as JSON Lines in a new folder, `staging` or
+    one below the session's shared workspace, for Spark's schema inference)
+    and each payload is parsed into one record.  Records start with
+    `_topic`, `_partition` and `_offset`.
     """
+    from fieldgate.session import new_workspace
     from fieldgate.sources.json_lines import blank, infer_schema, parse_lines
 
+    staging = staging or new_workspace(spark, "topic-staging")
+
     text = messages.filter(F.col("value").isNotNull()).select(
         F.col("topic").alias("_topic"),
         F.col("partition").alias("_partition"),
         F.col("offset").alias("_offset"),
         F.regexp_replace(payload_text(F.col("value")), "[\\r\\n]", " ").alias("value"),
     )
-    text.select("value").filter(~blank()).write.mode("overwrite").text(staging)
+    text.select("value").filter(~blank()).write.text(staging)
     schema = infer_schema(spark, staging)
     keep = CORRUPT in schema.fieldNames()
     return parse_lines(text, schema, keep_corrupt_column=keep).drop("_corrupt")
