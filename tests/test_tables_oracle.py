@@ -124,6 +124,15 @@ def test_validate_rule_sets_against_python(spark, data_dir, which):
             expected += [(rid, rec["event_id"], i, f, e) for i, (f, e) in enumerate(errs)]
     got = [tuple(r) for r in G.validate_rule_sets(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+    per_set = {}
+    for rid, event_id, pos, _, _ in expected:
+        per_set.setdefault(rid, []).append(pos)
+    impact = {r["ruleset_id"]: r for r in G.rule_set_impact(spark, root).collect()}
+    n = len(_rows(root, "person_records", "event_id"))
+    assert set(impact) == {r[0] for r in _rows(root, "rule_sets", "DISTINCT ruleset_id")}
+    for rid, r in impact.items():
+        poss = per_set.get(rid, [])
+        assert (r["records"], r["rejected"], r["violations"]) == (n, poss.count(0), len(poss)), rid
 
 
 def test_sink_kafka_messages_are_the_valid_rows(spark, sf_dir):
