@@ -498,3 +498,34 @@ SELECT event_id, count(DISTINCT source_file) AS files, count(*) AS copies,
        min(source_file) AS first_file, max(source_file) AS last_file
 FROM person_records GROUP BY event_id HAVING count(DISTINCT source_file) > 1
 """
+
+
+# A record is late when it arrives more than this many seconds after its event.
+LATE_AFTER_SECONDS = 86_400
+
+
+def late_arrivals_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing file: records with an event time, late ones (over a day), late share, worst lag in hours."""
+    df = person_records(spark, root).filter(F.col("event_ts").isNotNull())
+    lag = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
+    per_file = df.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(lag > LATE_AFTER_SECONDS).alias("late"),
+        F.max(lag).alias("_max"),
+    )
+    return per_file.select(
+        "source_file",
+        "records",
+        "late",
+        (F.col("late") / F.col("records")).alias("late_share"),
+        (F.col("_max") / 3600.0).alias("max_lag_hours"),
+    )
+
+
+LATE_ARRIVALS_BY_FILE_SQL = """
+WITH l AS (SELECT source_file, (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000000.0 AS lag
+           FROM person_records WHERE event_ts IS NOT NULL)
+SELECT source_file, count(*) AS records, count(*) FILTER (WHERE lag > 86400) AS late,
+       (count(*) FILTER (WHERE lag > 86400)) / count(*) AS late_share, max(lag) / 3600.0 AS max_lag_hours
+FROM l GROUP BY source_file
+"""

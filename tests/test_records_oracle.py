@@ -26,6 +26,7 @@ CASES = [
     (R.reject_rate_trend, R.REJECT_RATE_TREND_SQL),
     (R.office_variants, R.OFFICE_VARIANTS_SQL),
     (R.cross_file_retries, R.CROSS_FILE_RETRIES_SQL),
+    (R.late_arrivals_by_file, R.LATE_ARRIVALS_BY_FILE_SQL),
 ]
 
 
