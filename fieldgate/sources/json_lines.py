@@ -119,9 +119,13 @@ def blank(value: str = "value"):
     return F.col(value).rlike(r"^\s*$")
 
 
-def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema Spark's JSON reader infers over every line of the folder."""
-    return spark.read.json(source_folder(path)).schema
+def infer_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> StructType:
+    """The schema Spark's JSON reader infers over the folder's lines.
+
+    By default every line counts; a sampling ratio below 1 trades a cheaper
+    pass for the risk of missing fields that only rare lines carry.
+    """
+    return spark.read.option("samplingRatio", sampling_ratio).json(source_folder(path)).schema
 
 
 def _with_corrupt(schema: StructType) -> StructType:
@@ -167,6 +171,7 @@ def read_json_lines(
     path: str,
     schema: StructType | None = None,
     provenance: bool = False,
+    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read a folder of JSON Lines, one record per non-blank line.
 
@@ -178,7 +183,7 @@ def read_json_lines(
     """
     inferred = schema is None
     if inferred:
-        schema = infer_schema(spark, path)
+        schema = infer_schema(spark, path, sampling_ratio)
         keep = CORRUPT in schema.fieldNames()
     else:
         keep = True
