@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgate.operators.validate import with_route
 from fieldgate.sinks.files import write_json
-from fieldgate.sources.json_lines import FILE_COLUMN, read_json_lines
+from fieldgate.sources.json_lines import FILE_COLUMN, LINE_COLUMN, read_json_lines
 
 LEDGER_SCHEMA = "file_name string, run int, records bigint, rejected bigint"
 
@@ -60,13 +61,24 @@ def intake_new_files(
     if not new:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     run = (known.agg(F.max("run")).first()[0] or 0) + 1
-    # the new files feed two writes (rejects and ledger), so they are read once
-    records = with_route(read_json_lines(spark, new, provenance=True), rules).persist()
-    rejects = records.filter(F.col("route") == "ko").drop("route")
-    write_json(rejects, f"{discards.rstrip('/')}/run={run}")
-    entries = records.groupBy(F.col(FILE_COLUMN).alias("file_name")).agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("route") == "ko").alias("rejected")
-    )
+    # new files with only blank lines have no schema to infer and nothing to validate
+    try:
+        parsed = read_json_lines(spark, new, provenance=True)
+    except AnalysisException:
+        parsed = None
+    if parsed is not None and not [c for c in parsed.columns if c not in (FILE_COLUMN, LINE_COLUMN)]:
+        parsed = None
+    if parsed is None:
+        records = None
+        entries = spark.createDataFrame([], "file_name string, records bigint, rejected bigint")
+    else:
+        # the new files feed two writes (rejects and ledger), so they are read once
+        records = with_route(parsed, rules).persist()
+        rejects = records.filter(F.col("route") == "ko").drop("route")
+        write_json(rejects, f"{discards.rstrip('/')}/run={run}")
+        entries = records.groupBy(F.col(FILE_COLUMN).alias("file_name")).agg(
+            F.count(F.lit(1)).alias("records"), F.count_if(F.col("route") == "ko").alias("rejected")
+        )
     # files whose lines are all blank still enter the ledger with zero records
     names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in new], "file_name string")
     entries = names.join(entries, "file_name", "left").select(
@@ -78,5 +90,6 @@ def intake_new_files(
     try:
         entries.write.mode("append").parquet(ledger)
     finally:
-        records.unpersist()
+        if records is not None:
+            records.unpersist()
     return read_ledger(spark, ledger).filter(F.col("run") == run)
