@@ -48,20 +48,24 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
 
     def versions(self) -> list[int]:
+        """Version numbers present under the root, complete or not (one listing)."""
         from fieldgate.session import child_names
 
-        out = []
-        for name in child_names(self.spark, self.root):
-            if name.startswith("v="):
-                folder = f"{self.root}/{name}"
-                if "_SUCCESS" in child_names(self.spark, folder):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(int(n[2:]) for n in child_names(self.spark, self.root) if n.startswith("v=") and n[2:].isdigit())
 
     def latest(self, before: int | None = None) -> int:
-        """The newest complete version (below `before` when given), 0 when none."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else 0
+        """The newest complete version (below `before` when given), 0 when none.
+
+        Checks versions from the newest down, so a normal call costs one
+        listing of the root and one existence check.  Old versions are kept;
+        removing them is left to the table's retention policy.
+        """
+        from fieldgate.session import path_exists
+
+        for v in reversed(self.versions()):
+            if (before is None or v < before) and path_exists(self.spark, f"{self.path(v)}/_SUCCESS"):
+                return v
+        return 0
 
     def write(self, version: int, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))

@@ -42,3 +42,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(path):
         return []
     return [st.getPath().getName() for st in fs.listStatus(path)]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any Hadoop filesystem."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
