@@ -24,6 +24,7 @@ from fieldgate.sinks.topics import FolderTopicLog, KafkaWriter
 
 
 def parser() -> argparse.ArgumentParser:
+    """Command-line options."""
     p = argparse.ArgumentParser(prog="fieldgate", description="Run a dataflow spec on Spark.")
     p.add_argument("--spec", required=True, help="spec file path or JSON text")
     p.add_argument("--storage-root", default="", help="URI prefix for every spec path")

@@ -57,6 +57,7 @@ class FieldRules:
 
     @staticmethod
     def of(entry: "FieldRules | Mapping | Sequence") -> "FieldRules":
+        """From a spec entry {field, validations}, a (field, rules) pair or a FieldRules."""
         if isinstance(entry, FieldRules):
             return entry
         if isinstance(entry, Mapping):

@@ -65,6 +65,8 @@ class RunSettings:
 
 @dataclass
 class Delivery:
+    """One sink delivered by a run: where its input went."""
+
     dataflow: str
     sink: str
     format: str

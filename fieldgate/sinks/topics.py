@@ -69,6 +69,7 @@ class FolderTopicLog:
         ).partitionBy("topic").parquet(self.root)
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
+        """Every message logged so far as (topic, value), optionally for one topic."""
         schema = "value string, topic string"
         try:
             df = spark.read.schema(schema).parquet(self.root)
