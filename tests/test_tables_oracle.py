@@ -157,3 +157,16 @@ def test_invalid_utf8_payloads_decode_like_python(spark, data_dir):
     texts = {(r["topic"], r["partition"], r["offset"]): r["t"] for r in got.collect()}
     for key, b in raw.items():
         assert texts[key] == b.decode("utf-8", "replace"), key
+
+
+# Stored specs that can run; every other stored spec carries a defect its name describes.
+RUNNABLE_SPECS = {"intake-basic", "intake-strict", "copy-only", "two-stage", "repeated-entry", "empty-rules", "nested-field"}
+
+
+def test_spec_check_verdicts(spark, sf_dir):
+    names = dict(_rows(sf_dir, "dataflow_specs", "spec_id, spec_name"))
+    got = {r["spec_id"]: (r["ok"], list(r["problems"])) for r in S.spec_check(spark, sf_dir).collect()}
+    assert set(got) == set(names)
+    for spec_id, (ok, problems) in got.items():
+        assert ok == (names[spec_id] in RUNNABLE_SPECS), (names[spec_id], problems)
+        assert ok == (not problems)
