@@ -1,5 +1,7 @@
 """Plan shape: validation stays narrow, JVM-side and pushed into the scan."""
 
+import os
+
 from fieldgate import validate
 from fieldgate.jobs import records as R
 from fieldgate.operators.validate import explode_violations
@@ -37,3 +39,18 @@ def test_latest_event_per_id_combines_before_each_shuffle(spark, sf_dir):
 def test_scan_reads_only_needed_columns(spark, sf_dir):
     text = plan_text(R.reject_rate_by_file(spark, sf_dir))
     assert "ReadSchema: struct<age:bigint,office:string,source_file:string>" in text
+
+
+def test_line_numbering_never_shuffles_the_lines(spark, scratch):
+    import json as _json
+
+    from fieldgate.sources.json_lines import read_lines
+
+    os.makedirs(scratch, exist_ok=True)
+    with open(os.path.join(scratch, "f.json"), "w") as fh:
+        fh.write("\n".join(_json.dumps({"n": i}) for i in range(100)) + "\n")
+    text = plan_text(read_lines(spark, scratch))
+    assert "BroadcastHashJoin" in text
+    # the only shuffles are of the per-split counts, whose scan reads no columns
+    scans = [line for line in text.splitlines() if "FileScan text" in line or "Scan text" in line]
+    assert len(scans) == 2
