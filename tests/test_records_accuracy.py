@@ -18,7 +18,7 @@ def _table(root, name):
     return pq.read_table(os.path.join(root, f"{name}.parquet")).to_pylist()
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_approx_distinct_persons_within_five_percent(spark, data_dir, which):
     root = os.path.join(data_dir, which)
     exact = defaultdict(set)
@@ -35,7 +35,7 @@ def test_approx_distinct_persons_within_five_percent(spark, data_dir, which):
         assert abs(got[office]["persons"] - truth) <= 0.05 * truth, office
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_approx_age_quantiles_rank_error(spark, data_dir, which):
     root = os.path.join(data_dir, which)
     ages = defaultdict(list)
