@@ -108,9 +108,9 @@ def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, mi
     if len(np.unique(grades)) < 2:
         raise ValueError("ratings of at least two different grades are needed")
     top = int(grades.max())
-    row = np.repeat(np.arange(len(rows)), [len(k) for k, _ in rows])
-    key = np.concatenate([k for k, _ in rows]).astype(np.int64)
-    value = np.concatenate([v for _, v in rows]).astype(np.float64)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(k) for k, _ in rows])
+    key = np.concatenate([k for k, _ in rows]).astype(np.int32)
+    value = np.concatenate([v for _, v in rows]).astype(np.float32)
     seen = np.bincount(key, minlength=BUCKETS)
     lift = np.bincount(key, (grades - grades.mean())[row], minlength=BUCKETS) / np.sqrt(seen.clip(1)) / grades.std()
     telling = ((seen >= min_texts) & (np.abs(lift) >= least_lift))[key]
@@ -144,31 +144,32 @@ def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, mi
     return GradeModel(weights, edges)
 
 
-def rated_sample(docs: DataFrame, ratings: DataFrame, id_col: str, grade_col: str, sample_rows: int) -> DataFrame:
+def rated_sample(ratings: DataFrame, id_col: str, grade_col: str, sample_rows: int) -> DataFrame:
     """At most `sample_rows` rated ids with their lowest grade, chosen by hash, so reruns agree."""
     rated = ratings.filter(F.col(id_col).isNotNull() & F.col(grade_col).isNotNull())
     lowest = rated.groupBy(F.col(id_col).alias("id")).agg(F.min(grade_col).cast("int").alias("grade"))
     return lowest.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
 
 
-def train_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", sample_rows: int = 8000) -> GradeModel:
+def train_grades(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", sample_rows: int = 5000) -> GradeModel:
     """Fit the regression on a bounded sample of the rated documents.
 
     Only the sample's features reach the driver: `sample_rows` bounds them.
     Ratings of unknown ids and NULL ratings are ignored; of several ratings
     of one id the lowest counts.
     """
-    sample = rated_sample(docs, ratings, id_col, grade_col, sample_rows)
+    sample = rated_sample(ratings, id_col, grade_col, sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buckets = TokenBuckets()
         for batch in batches:
             found = [text_features(t, buckets) for t in batch["text"]]
-            yield pd.DataFrame({"grade": batch["grade"], "keys": [list(f.keys()) for f in found], "vals": [list(f.values()) for f in found]})
+            keys = [np.fromiter(f.keys(), "<i4", len(f)).tobytes() for f in found]
+            yield pd.DataFrame({"grade": batch["grade"], "keys": keys, "vals": [np.fromiter(f.values(), "<f4", len(f)).tobytes() for f in found]})
 
-    rows = texts.mapInPandas(features, "grade int, keys array<int>, vals array<float>").toPandas()
-    pairs = [(np.asarray(k, np.int64), np.asarray(v, np.float64)) for k, v in zip(rows["keys"], rows["vals"], strict=True)]
+    rows = texts.mapInPandas(features, "grade int, keys binary, vals binary").toPandas()
+    pairs = [(np.frombuffer(k, "<i4"), np.frombuffer(v, "<f4")) for k, v in zip(rows["keys"], rows["vals"], strict=True)]
     return fit_grades(pairs, rows["grade"].to_numpy())
 
 
