@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    AtomicType,
-    BinaryType,
+    
+    
     DataType,
     StringType,
     StructField,
@@ -129,12 +129,7 @@ def rule_predicate(rule: str, column: Column, dtype: DataType, field: str) -> Co
     if rule == NOT_EMPTY:
         if isinstance(dtype, StringType):
             return column.eqNullSafe(F.lit(""))
-        if isinstance(dtype, BinaryType):
-            return F.coalesce(F.length(column) == 0, F.lit(False))
-        if isinstance(dtype, AtomicType):
-            # Numbers, booleans, dates and timestamps are never the empty string.
-            return None
-        raise RuleError(f"rule {NOT_EMPTY} cannot test field {field!r} of type {dtype.simpleString()}")
+        return None  # only text can be the empty string
     raise RuleError(f"unknown rule {rule!r}")
 
 

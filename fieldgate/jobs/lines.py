@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from fieldgate.sources.json_lines import CORRUPT, PARSE_OPTIONS
+from fieldgate.functions.jsonshape import is_json_object
 from fieldgate.sources.tables import read_table
 
-_AS_OBJECT = StructType([StructField("_any", StringType()), StructField(CORRUPT, StringType())])
 _AGE_FITS = StructType([StructField("age", LongType()), StructField(CORRUPT, StringType())])
 
 
@@ -28,8 +28,7 @@ def _is_blank(c: str = "line"):
 
 def _is_object(c: str = "line"):
     """True iff the text is one JSON object (surrounding whitespace allowed)."""
-    parsed = F.from_json(F.col(c), _AS_OBJECT, PARSE_OPTIONS)
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    return is_json_object(F.col(c))
 
 
 def corrupt_lines_by_file(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,10 +42,7 @@ class VersionedTable:
     def read(self, version: int) -> DataFrame:
         if version < 1:
             return self.spark.createDataFrame([], self.schema)
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path(version))
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path(version))  # a version that cannot be read is an error
 
     def versions(self) -> list[int]:
         """Version numbers present under the root, complete or not (one listing)."""

@@ -42,7 +42,6 @@ class RunSettings:
     provenance adds _file_name and _line_no to every record read.  With
     strict=False unknown rule names are skipped and a source that cannot be
     read is left unbound (a step or sink that uses it still fails).
-    sampling_ratio below 1 infers source schemas from a sample of lines.
     """
 
     storage_root: str = ""
@@ -52,7 +51,6 @@ class RunSettings:
     provenance: bool = False
     stop_before: Callable[[dict, dict], bool] | None = None
     strict: bool = True
-    sampling_ratio: float = 1.0
 
     def resolve(self, path: str) -> str:
         """The location of a spec path: a mounted prefix, else under storage_root."""
@@ -174,7 +172,7 @@ def run_dataflow(
         schema = StructType.fromDDL(src["schema"]) if src.get("schema") else None
         try:
             scope[src["name"]] = read_json_lines(
-                spark, path, schema=schema, provenance=settings.provenance, sampling_ratio=settings.sampling_ratio
+                spark, path, schema=schema, provenance=settings.provenance
             )
         except Exception:
             if settings.strict:

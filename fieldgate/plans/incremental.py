@@ -10,32 +10,36 @@ same number and replaces its own rejects: no file is processed twice.
 
 from __future__ import annotations
 
+import re
 from typing import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgate.operators.validate import with_route
 from fieldgate.sinks.files import write_json
-from fieldgate.sources.json_lines import FILE_COLUMN, LINE_COLUMN, read_json_lines
+from fieldgate.session import child_names, new_workspace, path_exists
+from fieldgate.sources.json_lines import FILE_COLUMN, blank, read_json_lines, source_folder
 
 LEDGER_SCHEMA = "file_name string, run int, records bigint, rejected bigint"
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    except AnalysisException:
+    """The ledger so far: empty before the first run; one that cannot be read is an error."""
+    if not path_exists(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
 def landed_files(spark: SparkSession, landing: str) -> list[str]:
-    """Paths of the files now in the landing folder (the listing Spark itself does)."""
-    try:
-        return spark.read.text(landing).inputFiles()
-    except AnalysisException:
-        return []
+    """Paths of the files now in the landing folder, hidden ones left out."""
+    folder = source_folder(landing).rstrip("/")
+    return [f"{folder}/{name}" for name in child_names(spark, folder) if name[0] not in "._"]
+
+
+def _literal(path: str) -> str:
+    """A path as the reader must get it, so that no character counts as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def intake_new_files(
@@ -61,19 +65,16 @@ def intake_new_files(
     if not new:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     run = (known.agg(F.max("run")).first()[0] or 0) + 1
-    # new files with only blank lines have no schema to infer and nothing to validate
-    try:
-        parsed = read_json_lines(spark, new, provenance=True)
-    except AnalysisException:
-        parsed = None
-    if parsed is not None and not [c for c in parsed.columns if c not in (FILE_COLUMN, LINE_COLUMN)]:
-        parsed = None
-    if parsed is None:
-        records = None
+    # new files with only blank lines have no schema to infer and nothing to validate;
+    # any read error stops the run before the ledger names a file
+    sources = [_literal(p) for p in new]
+    if spark.read.text(sources).filter(~blank()).isEmpty():
         entries = spark.createDataFrame([], "file_name string, records bigint, rejected bigint")
     else:
-        # the new files feed two writes (rejects and ledger), so they are read once
-        records = with_route(parsed, rules).persist()
+        # the new files feed two writes (rejects and ledger), so they are parsed once and stored
+        stored = new_workspace(spark, "intake")
+        with_route(read_json_lines(spark, sources, provenance=True), rules).write.parquet(stored)
+        records = spark.read.parquet(stored)
         rejects = records.filter(F.col("route") == "ko").drop("route")
         write_json(rejects, f"{discards.rstrip('/')}/run={run}")
         entries = records.groupBy(F.col(FILE_COLUMN).alias("file_name")).agg(
@@ -87,9 +88,5 @@ def intake_new_files(
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
     )
-    try:
-        entries.write.mode("append").parquet(ledger)
-    finally:
-        if records is not None:
-            records.unpersist()
+    entries.write.mode("append").parquet(ledger)
     return read_ledger(spark, ledger).filter(F.col("run") == run)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from fnmatch import fnmatchcase
 from typing import Iterable, Sequence
 
 from pyspark import StorageLevel
@@ -16,14 +18,31 @@ class OverlappingPaths(ValueError):
     """A sink would write over a folder that the same dataflow reads."""
 
 
-def _norm(path: str) -> str:
-    return source_folder(path).rstrip("/") + "/"
+def _located(path: str) -> tuple[str, list[str]]:
+    """The storage a path names ("" for the default one) and its folders."""
+    found = re.fullmatch(r"(?:([a-zA-Z][a-zA-Z0-9+.-]*):)?(?://([^/]*)(?=/|$))?(.*)", source_folder(path), re.DOTALL)
+    scheme, host, rest = found[1] or "", found[2] or "", found[3]
+    if not scheme:  # `//folder` without a scheme is a folder, not a host
+        host, rest = "", f"{host}/{rest}"
+    folders = [part for part in rest.split("/") if part not in ("", ".")]
+    return ("" if scheme in ("", "file") else f"{scheme}://{host}"), folders
+
+
+def _may_match(a: str, b: str) -> bool:
+    return "{" in a + b or fnmatchcase(a, b) or fnmatchcase(b, a)
 
 
 def paths_overlap(sink_path: str, source_path: str) -> bool:
-    """True when the sink folder equals, contains or lies inside the source folder."""
-    a, b = _norm(sink_path), _norm(source_path)
-    return a.startswith(b) or b.startswith(a)
+    """True when the sink folder may equal, contain or lie inside the source folder.
+
+    Patterns such as `/land/20*` count for every folder they can match, and
+    other spellings of a path (`file:///x`, `//x`) for the path itself.  A
+    path without a scheme may lie on any storage.
+    """
+    (a_store, a), (b_store, b) = _located(sink_path), _located(source_path)
+    if a_store and b_store and a_store != b_store:
+        return False
+    return all(_may_match(x, y) for x, y in zip(a, b, strict=False))
 
 
 def check_no_overlap(sink_paths: Iterable[str], source_paths: Iterable[str]) -> None:

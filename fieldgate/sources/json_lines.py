@@ -29,6 +29,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from fieldgate.functions.jsonshape import is_json_object
+
 CORRUPT = "_corrupt_record"
 FILE_COLUMN = "_file_name"
 LINE_COLUMN = "_line_no"
@@ -79,7 +81,8 @@ def with_file_metadata(text: DataFrame) -> DataFrame:
         F.col("value"),
         *[F.col(c) for c in text.columns if c != "value"],
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias(FILE_COLUMN),
+        # metadata names are URI-encoded, where a plus sign stands for itself
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias(FILE_COLUMN),
         F.col("_metadata.file_block_start").alias("_block"),
     )
 
@@ -96,10 +99,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     by_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
-    # One row per file split: no larger than the split list the driver already
-    # holds to plan the scan, so broadcasting it keeps the lines unshuffled.
+    # One row per file split; Spark broadcasts it where its size allows, and the lines stay unshuffled.
     extra = [c for c in raw.columns if c not in ("value", "_path", FILE_COLUMN, "_block", "_rid")]
-    return raw.join(F.broadcast(splits), ["_path", "_block"]).select(
+    return raw.join(splits, ["_path", "_block"]).select(
         FILE_COLUMN,
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias(LINE_COLUMN),
         "value",
@@ -119,13 +121,9 @@ def blank(value: str = "value"):
     return F.col(value).rlike(r"^\s*$")
 
 
-def infer_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> StructType:
-    """The schema Spark's JSON reader infers over the folder's lines.
-
-    By default every line counts; a sampling ratio below 1 trades a cheaper
-    pass for the risk of missing fields that only rare lines carry.
-    """
-    return spark.read.option("samplingRatio", sampling_ratio).json(source_folder(path)).schema
+def infer_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema Spark's JSON reader infers over all lines of the folder."""
+    return spark.read.json(source_folder(path)).schema
 
 
 def _with_corrupt(schema: StructType) -> StructType:
@@ -154,14 +152,13 @@ def parse_lines(lines: DataFrame, schema: StructType, keep_corrupt_column: bool
 def object_fields(text, parsed, schema: StructType) -> list:
     """The fields of a from_json result, all NULL unless the text is a JSON object.
 
-    The parser keeps what it read before an error, so a line cut short
-    inside a nested object would keep its first fields.  A flagged line
-    keeps them only when it is still a well-formed object (a value did not
-    fit its type); the object check runs for flagged lines only.
+    The parser keeps what it read before an error and ignores what follows
+    the first value, so a line keeps its fields only when it is exactly one
+    well-formed object; any other line is flagged with its whole text.
     """
-    is_object = F.when(parsed.getField(CORRUPT).isNull(), F.lit(True)).otherwise(F.json_object_keys(text).isNotNull())
+    is_object = is_json_object(text)
     return [
-        (parsed.getField(n) if n == CORRUPT else F.when(is_object, parsed.getField(n))).alias(n)
+        (F.when(is_object, parsed.getField(n)).otherwise(text) if n == CORRUPT else F.when(is_object, parsed.getField(n))).alias(n)
         for n in schema.fieldNames()
     ]
 
@@ -171,7 +168,6 @@ def read_json_lines(
     path: str,
     schema: StructType | None = None,
     provenance: bool = False,
-    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read a folder of JSON Lines, one record per non-blank line.
 
@@ -183,8 +179,11 @@ def read_json_lines(
     """
     inferred = schema is None
     if inferred:
-        schema = infer_schema(spark, path, sampling_ratio)
+        schema = infer_schema(spark, path)
         keep = CORRUPT in schema.fieldNames()
+        if not keep:  # inference is more lenient than the object test that rows go through
+            text = spark.read.text(source_folder(path)).select("value")
+            keep = not text.filter(~blank() & ~is_json_object(F.col("value"))).isEmpty()
     else:
         keep = True
     if provenance:

@@ -34,7 +34,7 @@ def test_run_with_mount_and_topic_log(spark, scratch):
          "--topic-log", os.path.join(scratch, "log"), "--run-ts", "2026-04-01T00:00:00Z"],
     )
     assert status == 0
-    assert [(d.sink, d.format) for d in deliveries] == [("raw-ok", "KAFKA"), ("raw-ko", "JSON")]
+    assert [(d.sink, d.format) for d in deliveries] == [("people-topic", "KAFKA"), ("people-rejects", "JSON")]
     msgs = [r["value"] for r in FolderTopicLog(os.path.join(scratch, "log")).read(spark, "person").collect()]
     assert msgs == ['{"age":30,"name":"Ana","office":"BIO","dt":"2026-04-01T00:00:00.000Z"}']
     rejects = [json.loads(r["value"]) for r in spark.read.text(os.path.join(root, "discards", "person")).collect()]

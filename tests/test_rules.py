@@ -10,23 +10,20 @@ from fieldgate.operators.validate import collect_errors, with_violations
 UNIT_SCHEMA = StructType(
     [StructField("name", StringType()), StructField("age", IntegerType()), StructField("office", StringType())]
 )
-# made-up person rows for the test
-UNIT_ROWS = [("Xabier", 39, ""), ("Miguel", None, "RIO"), ("Fran", 31, "RIO")]
+# invented for the test: two complete people around one with both faults and one with an empty name
+UNIT_ROWS = [("Ada", 61, "OSL"), ("both", None, ""), ("", 44, "LIS"), ("Bo", 0, "LIS")]
 
 
 def errors(rows):
     return {r["name"]: [(e["field"], e["error"]) for e in r["failed_validations"]] for r in rows}
 
 
-def test_unit_table_split(spark):
-    df = spark.createDataFrame(UNIT_ROWS, UNIT_SCHEMA)
-    result = validate(df, [("age", ["notNull"]), ("office", ["notEmpty", "notNull"])])
-    ok = result.ok.collect()
-    assert [r["name"] for r in ok] == ["Fran"]
-    assert result.ok.columns == ["name", "age", "office"]
-    ko = result.ko.collect()
-    assert errors(ko) == {"Xabier": [("office", EMPTY_ERROR)], "Miguel": [("age", NULL_ERROR)]}
-    assert result.ko.columns == ["name", "age", "office", "failed_validations"]
+def test_rows_split_by_rules(spark):
+    people = spark.createDataFrame(UNIT_ROWS, UNIT_SCHEMA)
+    result = validate(people, [("office", ["notEmpty"]), ("name", ["notEmpty"]), ("age", ["notNull"])])
+    assert {tuple(r) for r in result.ok.collect()} == {("Ada", 61, "OSL"), ("Bo", 0, "LIS")}
+    assert errors(result.ko.collect()) == {"both": [("office", EMPTY_ERROR), ("age", NULL_ERROR)], "": [("name", EMPTY_ERROR)]}
+    assert result.ko.columns == [*people.columns, "failed_validations"]
 
 
 def test_null_and_blank_pass_not_empty(spark):
@@ -52,10 +49,10 @@ def test_not_empty_on_non_strings_never_fires(spark, ansi):
         spark.conf.unset("spark.sql.ansi.enabled")
 
 
-def test_not_empty_on_complex_type_is_refused(spark):
-    df = spark.createDataFrame([(["a"],)], "tags array<string>")
-    with pytest.raises(RuleError):
-        validate(df, [("tags", ["notEmpty"])])
+def test_not_empty_passes_arrays_structs_and_binary(spark):
+    df = spark.sql("SELECT array() AS tags, named_struct('city', '') AS address, X'' AS photo, '' AS name")
+    ko = validate(df, [(f, ["notEmpty"]) for f in ("tags", "address", "photo", "name")]).ko.collect()
+    assert errors(ko) == {"": [("name", EMPTY_ERROR)]}
 
 
 def test_order_repeats_and_no_short_circuit(spark):
