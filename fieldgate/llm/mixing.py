@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
 
 def running_text_weight(text: Column) -> Column:
     """Weight of a document between 0.05 and 1: the square of its share of characters other than symbols."""
-    share = F.length(F.translate(text, SYMBOLS, "")) / F.length(text)
+    share = F.try_divide(F.length(F.translate(text, SYMBOLS, "")), F.length(text))
     return F.greatest(F.lit(0.05), F.coalesce(share * share, F.lit(0.0)))
 
 
@@ -79,7 +79,7 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, m
     sliced = sized.select("source", "size", "place", F.floor((1 - F.exp(-key)) * (SLICES - 1)).alias("slice"))
     slices = saved(sliced.groupBy("source", "slice").agg(F.sum("size").alias("words")), "mix-slices")
     targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
     rest = F.col("target") - F.col("passes") * F.col("source_size")
     plan = saved(targets.withColumn("passes", passes).withColumn("rest", rest), "mix-targets")
     running = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

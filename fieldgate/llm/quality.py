@@ -99,9 +99,9 @@ class GradeModel:
 def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, min_texts: int = 8, least_lift: float = 4.0, decay: float = 1e-4, steps: int = 300) -> GradeModel:
     """Maximum-likelihood cumulative-link regression on sparse rows of (buckets, values).
 
-    Buckets seen in fewer than `min_texts` rows, or whose rows have a mean
-    grade within `least_lift` standard errors of the overall mean, keep weight
-    0, so the many words without a bearing on quality add no noise to long
+    Buckets seen in fewer than `min_texts` rows, or whose rows reach every
+    grade about as often as all rows do (within `least_lift` standard errors),
+    keep weight 0, so the many words without a bearing on quality add no noise to long
     texts.  Grades are 0 .. K-1 and at least two of them must occur.
     """
     grades = np.asarray(grades, dtype=np.int64)
@@ -112,8 +112,12 @@ def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, mi
     key = np.concatenate([k for k, _ in rows]).astype(np.int32)
     value = np.concatenate([v for _, v in rows]).astype(np.float32)
     seen = np.bincount(key, minlength=BUCKETS)
-    lift = np.bincount(key, (grades - grades.mean())[row], minlength=BUCKETS) / np.sqrt(seen.clip(1)) / grades.std()
-    telling = ((seen >= min_texts) & (np.abs(lift) >= least_lift))[key]
+    telling = np.zeros(BUCKETS, bool)
+    for k in range(1, top + 1):
+        reached = (grades >= k) - np.mean(grades >= k)
+        lift = np.bincount(key, reached[row], minlength=BUCKETS) / np.sqrt(seen.clip(1)) / max(reached.std(), 1e-9)
+        telling |= (seen >= min_texts) & (np.abs(lift) >= least_lift)
+    telling = telling[key]
     row, key, value = row[telling], key[telling], value[telling]
     columns, column = np.unique(key, return_inverse=True)
     n = len(rows)
