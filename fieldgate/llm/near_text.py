@@ -170,7 +170,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ids = tasks.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "root", "low", "high", "node")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    members = keyed.join(ids, same).select("root", "low", "high", "node", "text")
+    # the list of candidates grows with the corpus, so it is never broadcast
+    members = keyed.hint("merge").join(ids, same).select("root", "low", "high", "node", "text")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node")  # repeated rows bring a node's text again
