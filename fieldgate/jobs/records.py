@@ -447,6 +447,27 @@ SELECT ingest_date, records, rejected, rejected / records AS reject_rate,
 FROM d WINDOW w AS (ORDER BY ingest_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
 
+
+def reject_rate_trend_by_office(spark: SparkSession, root: str) -> DataFrame:
+    """Per office as written and UTC ingest week (from Monday): reject rate next to the office's previous week."""
+    week = F.trunc(utc_date(F.col("ingest_ts")), "week")
+    weekly = _bad_flag(person_records(spark, root)).groupBy("office", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("_bad")).alias("rejected")
+    )
+    rated = weekly.withColumn("reject_rate", F.col("rejected") / F.col("records"))
+    return rated.withColumn("previous_rate", F.lag("reject_rate").over(Window.partitionBy("office").orderBy("week_start")))
+
+
+REJECT_RATE_TREND_BY_OFFICE_SQL = """
+WITH w AS (
+  SELECT office, CAST(date_trunc('week', timezone('UTC', ingest_ts)) AS DATE) AS week_start, count(*) AS records,
+         count(*) FILTER (WHERE office = '' OR age IS NULL) AS rejected
+  FROM person_records GROUP BY 1, 2)
+SELECT *, rejected / records AS reject_rate,
+       lag(rejected / records) OVER (PARTITION BY office ORDER BY week_start) AS previous_rate
+FROM w
+"""
+
 # A clean office code: three capital letters.
 CLEAN_OFFICE = "^[A-Z]{3}$"
 
