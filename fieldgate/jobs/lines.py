@@ -63,8 +63,8 @@ FROM l GROUP BY file_name
 def schema_drift_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Files whose parsed lines carry a different key set than all files together.
 
-    Keys are counted per (file, key) first; the union is a one-row aggregate
-    joined to every file on a constant key, so nothing is paired up.
+    Keys are counted per (file, key) first; the union of all keys is a single
+    value, computed once and used for every file.
     """
     df = person_lines(spark, root).filter(~_is_blank() & _is_object())
     keyed = df.select(
@@ -80,9 +80,9 @@ def schema_drift_by_file(spark: SparkSession, root: str) -> DataFrame:
     )
     union = per_file_keys.select(F.explode("keys").alias("key")).distinct().agg(
         F.array_sort(F.collect_list("key")).alias("_all")
-    ).withColumn("_one", F.lit(1))
-    files = per_file_lines.join(per_file_keys, "file_name", "left").withColumn("_one", F.lit(1))
-    out = files.join(F.broadcast(union), "_one").select(
+    )
+    files = per_file_lines.join(per_file_keys, "file_name", "left").withColumn("_all", union.scalar())
+    out = files.select(
         "file_name",
         F.coalesce(F.col("keys"), F.array().cast("array<string>")).alias("keys"),
         F.array_sort(F.array_except("_all", F.coalesce(F.col("keys"), F.array().cast("array<string>")))).alias("missing"),

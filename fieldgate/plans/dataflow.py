@@ -7,26 +7,26 @@ output: `NAME_ok` / `NAME_ko` for validations, `NAME` for new fields) and
 delivers every sink in order.  Sinks are not transactional: the first
 failing write stops the run and earlier writes stay.
 
-A dataset that feeds more than one write is persisted for the dataflow and
-released at its end, so each source is read and validated once per run.
+A source that feeds more than one write is stored in the shared folder for
+the dataflow and removed at its end, so each source is read once per run.
 The next dataflow binds its sources only after the previous one finished
 writing, so it can read those files.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldgate.functions.stamps import new_run_ts
 from fieldgate.operators.enrich import add_fields
 from fieldgate.operators.validate import validate
-from fieldgate.plans.spec import ADD_FIELDS, VALIDATE, SpecError, parse_spec, spec_problems
+from fieldgate.plans.spec import ADD_FIELDS, VALIDATE, SkippableProblem, SpecError, parse_spec, spec_problems
+from fieldgate.session import stored
 from fieldgate.sinks.files import check_no_overlap, write_json_copies
 from fieldgate.sinks.topics import TopicWriter, publish
 from fieldgate.sources.json_lines import read_json_lines
@@ -49,7 +49,6 @@ class RunSettings:
     topic_writer: TopicWriter | None = None
     run_ts: datetime | None = None
     provenance: bool = False
-    stop_before: Callable[[dict, dict], bool] | None = None
     strict: bool = True
 
     def resolve(self, path: str) -> str:
@@ -72,8 +71,8 @@ class Delivery:
     destinations: list[str] = field(default_factory=list)
 
 
-class RunStopped(RuntimeError):
-    """The run was stopped on purpose before a sink (see RunSettings.stop_before)."""
+class NoTopicWriter(ValueError):
+    """The spec has a topic sink but the run has no topic writer."""
 
 
 class UnboundName(KeyError):
@@ -129,17 +128,14 @@ def deliver_sinks(
     sinks: list[dict],
     settings: RunSettings,
     flow_name: str = "",
-    flow: dict | None = None,
 ) -> list[Delivery]:
     """Deliver each sink in order; the first failing write stops the rest."""
     deliveries = []
     for sink in sinks or []:
-        if settings.stop_before is not None and settings.stop_before(flow or {}, sink):
-            raise RunStopped(f"stopped before sink {sink.get('name')!r}")
         df = _lookup(scope, sink["input"], sink.get("name"))
         if sink["format"] == "KAFKA":
             if settings.topic_writer is None:
-                raise ValueError("the spec has a topic sink but the run has no topic writer")
+                raise NoTopicWriter(f"sink {sink.get('name')!r} needs a topic writer, and the run has none")
             publish(df, sink["topics"], settings.topic_writer)
             dest = list(sink["topics"])
         else:
@@ -169,7 +165,7 @@ def run_dataflow(
         if src.get("format") != "JSON" and not settings.strict:
             continue
         # an optional DDL schema on the source skips the inference pass over every line
-        schema = StructType.fromDDL(src["schema"]) if src.get("schema") else None
+        schema = StructType.fromDDL(src["schema"]) if src.get("schema") and isinstance(src["schema"], str) else None
         try:
             scope[src["name"]] = read_json_lines(
                 spark, path, schema=schema, provenance=settings.provenance
@@ -182,18 +178,13 @@ def run_dataflow(
     ]
     check_no_overlap(sink_paths, source_paths)
 
-    persisted = []
     writes = _writes_per_name(flow)
-    for src in flow["sources"]:
-        if src["name"] in scope and writes.get(src["name"], 0) > 1:
-            scope[src["name"]] = scope[src["name"]].persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(scope[src["name"]])
-    try:
+    with ExitStack() as held:
+        for name in {src["name"] for src in flow["sources"]} & scope.keys():
+            if writes.get(name, 0) > 1:
+                scope[name] = held.enter_context(stored(scope[name], "source"))
         apply_steps(scope, flow.get("transformations"), run_ts, settings.strict)
-        return deliver_sinks(scope, flow.get("sinks") or [], settings, flow.get("name", ""), flow)
-    finally:
-        for df in persisted:
-            df.unpersist()
+        return deliver_sinks(scope, flow.get("sinks") or [], settings, flow.get("name", ""))
 
 
 def run_spec(
@@ -210,10 +201,13 @@ def run_spec(
     settings = settings or RunSettings()
     problems = spec_problems(spec, bound_sources=set(bound or ()))
     if not settings.strict:
-        problems = [p for p in problems if not (": unknown rule " in p or "only JSON can be read" in p)]
+        problems = [p for p in problems if not isinstance(p, SkippableProblem)]
     if problems:
         raise SpecError(problems)
     doc = parse_spec(spec)
+    sinks = [sink for flow in doc["dataflows"] for sink in flow.get("sinks") or []]
+    if settings.topic_writer is None and any(sink["format"] == "KAFKA" for sink in sinks):
+        raise NoTopicWriter("the spec has a topic sink but the run has no topic writer")
     run_ts = settings.run_ts or new_run_ts()
     out: list[Delivery] = []
     for flow in doc["dataflows"]:

@@ -6,11 +6,11 @@ import re
 from fnmatch import fnmatchcase
 from typing import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldgate.functions.jsontext import JSON_OPTIONS
+from fieldgate.session import stored
 from fieldgate.sources.json_lines import source_folder
 
 
@@ -82,20 +82,16 @@ def write_json(
 def write_json_copies(df: DataFrame, paths: Sequence[str], mode: str = "overwrite") -> None:
     """Write a full copy of one dataset to every path, computing it once.
 
-    With more than one path the dataset is persisted (memory, spilling to
-    disk) for the writes and released afterwards; a lost executor's blocks
-    are recomputed from the same deterministic plan.
+    With more than one path the dataset is stored in the shared folder for
+    the writes and removed afterwards.
     """
     if len(paths) <= 1:
         for p in paths:
             write_json(df, p, mode)
         return
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with stored(df, "copies") as rows:
         for p in paths:
-            write_json(cached, p, mode)
-    finally:
-        cached.unpersist()
+            write_json(rows, p, mode)
 
 
 def read_json_folder(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from typing import Protocol, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgate.functions.jsontext import row_to_json
+from fieldgate.session import path_exists
 
 
 def message_frame(df: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -72,11 +72,9 @@ class FolderTopicLog:
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         """Every message logged so far as (topic, value), optionally for one topic."""
         schema = "value string, topic string"
-        try:
-            df = spark.read.schema(schema).parquet(self.root)
-        except AnalysisException:
+        if not path_exists(spark, self.root):  # nothing was ever logged
             return spark.createDataFrame([], schema)
-        df = df.select("topic", "value")
+        df = spark.read.schema(schema).parquet(self.root).select("topic", "value")
         return df if topic is None else df.filter(F.col("topic") == topic)
 
 

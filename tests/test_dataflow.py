@@ -7,9 +7,11 @@ from datetime import datetime, timezone
 
 import pytest
 
-from fieldgate.plans.dataflow import RunSettings, RunStopped, run_spec
+from fieldgate.plans.dataflow import NoTopicWriter, RunSettings, run_spec
 from fieldgate.plans.examples import SAMPLE_INTAKE_SPEC
 from fieldgate.plans.spec import SpecError, spec_problems
+from fieldgate.session import child_names, shared_root
+from fieldgate.sinks.files import OverlappingPaths
 from fieldgate.sinks.topics import FolderTopicLog
 
 # invented for the test: each rule broken alone, both broken, none broken
@@ -84,15 +86,41 @@ def test_spec_problems_cover_the_stored_defects():
     assert any("sinks must be a list" in p for p in spec_problems(bad))
 
 
-def test_stop_before_a_sink_keeps_earlier_writes(spark, scratch):
+def test_failed_sink_keeps_earlier_writes_and_leaves_no_stored_rows(spark, scratch):
     land(scratch, SAMPLE_LINES)
+    with open(os.path.join(scratch, "discards"), "w") as fh:
+        fh.write("a file where the sink needs a folder")
     log = FolderTopicLog(os.path.join(scratch, "topics"))
-    settings = RunSettings(storage_root=scratch, topic_writer=log, stop_before=lambda flow, sink: sink["format"] == "JSON")
-    with pytest.raises(RunStopped):
-        run_spec(spark, SAMPLE_INTAKE_SPEC, settings)
+    with pytest.raises(Exception, match="discards"):
+        run_spec(spark, SAMPLE_INTAKE_SPEC, RunSettings(storage_root=scratch, topic_writer=log))
     assert log.read(spark).count() == 1
-    assert not os.path.exists(os.path.join(scratch, "discards", "person"))
-    assert not spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert not [name for name in child_names(spark, shared_root(spark)) if name.startswith("source-")]
+
+
+def test_missing_topic_writer_is_refused_before_any_write(spark, scratch):
+    land(scratch, SAMPLE_LINES)
+    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
+    spec["dataflows"][0]["sinks"].reverse()
+    with pytest.raises(NoTopicWriter):
+        run_spec(spark, spec, RunSettings(storage_root=scratch))
+    assert not os.path.exists(os.path.join(scratch, "discards"))
+
+
+@pytest.mark.parametrize("part,key", [("sources", "format"), ("transformations", "type"), ("sinks", "input"), ("sinks", "saveMode"), ("sinks", "format")])
+def test_lists_where_names_belong_are_problems_not_errors(part, key):
+    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
+    spec["dataflows"][0][part][-1][key] = ["JSON"]
+    assert spec_problems(spec)
+
+
+def test_extra_schema_object_and_sink_above_a_source_are_no_spec_problems(spark, scratch):
+    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
+    spec["dataflows"][0]["sources"][0]["schema"] = {"owner": "hr"}
+    spec["dataflows"][0]["sinks"][1]["paths"] = ["/landing"]
+    assert spec_problems(spec) == []
+    land(scratch, SAMPLE_LINES)
+    with pytest.raises(OverlappingPaths):  # the run itself refuses it
+        run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=FolderTopicLog(scratch + "/t")))
 
 
 def test_second_dataflow_reads_first_ones_files(spark, scratch):
