@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -41,6 +42,14 @@ BLOCK_TAGS = frozenset(
     "legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul caption".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: tags whose end tag may be missing: which open tags a new one ends, and the tags beyond which it ends none
+ENDED_BY = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",))),
+}
 SHORT, LONG = 70, 200
 LINKED, FEW_STOPS, MANY_STOPS = 0.33, 0.2, 0.3
 
@@ -65,10 +74,10 @@ class _Reader:
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    articles: int = 0
     in_link: bool = False
-    furniture: str = ""  # the tag that opened it, and how many of its name are open
-    depth: int = 0
+    open: list[tuple[str, str]] = field(default_factory=list)  # name and role of every open tag; both empty once ended inside another
+    places: defaultdict[str, list[int]] = field(default_factory=lambda: defaultdict(list))  # where in `open` a name stands
+    roles: Counter[str] = field(default_factory=Counter)
 
     def text(self, raw: str) -> None:
         if raw:
@@ -79,28 +88,53 @@ class _Reader:
     def close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.articles > 0, bool(self.furniture)))
+            self.blocks.append(Block(text, self.linked, self.roles["article"] > 0, self.roles["furniture"] > 0))
         self.parts, self.linked = [], 0
 
     def tag(self, closing: bool, name: str, attributes: str) -> None:
-        if name in BLOCK_TAGS or name in FURNITURE_TAGS:
+        is_block = name in BLOCK_TAGS or name in FURNITURE_TAGS
+        if is_block:
             self.close_block()
             self.in_link = False
         elif name == "br":
             self.parts.append(" ")
         if name == "a":
             self.in_link = not closing
-        if self.furniture:
-            if name == self.furniture:
-                self.depth += -1 if closing else 1
-                if not self.depth:
-                    self.close_block()
-                    self.furniture = ""
-        elif not closing and name not in VOID_TAGS and is_furniture(name, attributes):
-            self.close_block()
-            self.furniture, self.depth = name, 1
-        elif name in ARTICLE_TAGS:
-            self.articles = max(0, self.articles + (-1 if closing else 1))
+        if closing:
+            if self.places[name]:
+                self.end(self.places[name][-1], is_block)
+            return
+        if is_block:  # a paragraph holds no other block
+            self.end_last(("p",), ("button",))
+        if name in ENDED_BY:
+            self.end_last(*ENDED_BY[name])
+        if name not in VOID_TAGS:
+            role = "" if self.roles["furniture"] else "furniture" if is_furniture(name, attributes) else "article" if name in ARTICLE_TAGS else ""
+            if role:
+                self.close_block()
+                self.roles[role] += 1
+            self.places[name].append(len(self.open))
+            self.open.append((name, role))
+
+    def end_last(self, names: tuple[str, ...], limits: tuple[str, ...]) -> None:
+        """End the last open tag of some names unless one of `limits` was opened in it."""
+        at, limit = (max((self.places[n][-1] for n in some if self.places[n]), default=-1) for some in (names, limits))
+        if at > limit:
+            self.end(at, True)
+
+    def end(self, at: int, with_content: bool) -> None:
+        """End an open tag; a block ends all that is still open in it."""
+        ended = range(len(self.open) - 1, at - 1, -1) if with_content else (at,)
+        for i in ended:
+            name, role = self.open[i]
+            if role:
+                self.close_block()
+                self.roles[role] -= 1
+            if name:
+                self.places[name].pop()
+            self.open[i] = ("", "")
+        if with_content:
+            del self.open[at:]
 
 
 def is_furniture(name: str, attributes: str) -> bool:
@@ -163,7 +197,7 @@ def main_text(page: str | None) -> str:
     for i in range(1, len(labels)):
         before[i] = labels[i] if labels[i] is not None else before[i - 1]
         after[-i - 1] = labels[-i - 1] if labels[-i - 1] is not None else after[-i]
-    kept = [b.text for b, x, y in zip(blocks, before, after, strict=True) if (x if y is None else y if x is None else x and y)]
+    kept = [b.text for b, x, y in zip(blocks, before, after, strict=True) if x is not False and y is not False]
     return "\n".join(kept)
 
 

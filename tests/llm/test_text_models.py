@@ -120,3 +120,17 @@ def test_main_text():
     plain = f"<div><a href=x>About us and all of our many other pages</a></div><p>{running}</p><p>Short.</p><p>{running}</p><div class='cookie-notice'>{running}</div>"
     assert pages.main_text(plain).split("\n")[1] == "Short." and pages.main_text(plain).count("\n") == 2
     assert [pages.main_text(x) for x in (None, "", "<p>", "<script>x")] == ["", "", "", ""]
+
+
+def test_text_after_unclosed_furniture():
+    running = "It was the best of all that we had seen on the way to the hills. " * 4
+    for page in (
+        f"<div><p class=notice>We use cookies.<p>{running}</div>",
+        f"<ul><li class=share>Send<li>{running}</ul>",
+        f"<div><ul><li class=share>Send<ul><li>Mail</ul></ul><p>{running}</div>",
+        f"<div><p class=notice>We use cookies.</div>{running}",
+        f"<div><span class=share><b>Send</span></b>{running}</div>",
+    ):
+        assert pages.main_text(page) == running.strip()
+    assert pages.main_text("<p>We met at noon.</p><p>Then it rained.</p>") == "We met at noon.\nThen it rained."
+    assert pages.main_text("<p><b>" * 50_000 + running) == running.strip()
