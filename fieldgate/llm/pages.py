@@ -4,6 +4,8 @@ A page is cut into blocks of text at its block-level tags.  The first pass
 decides each block by its place in the markup, its length, its share of stop
 words and its share of linked text.  Blocks too short to tell are left open,
 and the second pass gives them the label of their nearest decided neighbours.
+A block in an article may hold more links, and is left open where it has few
+stop words; the rules judge it like any other block otherwise.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ ENDED_BY = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",))),
 }
 SHORT, LONG = 70, 200
-LINKED, FEW_STOPS, MANY_STOPS = 0.33, 0.2, 0.3
+LINKED, LINKED_IN_ARTICLE, FEW_STOPS, MANY_STOPS = 0.33, 0.67, 0.2, 0.3
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -66,7 +68,6 @@ class Block:
     linked: int = 0
     in_article: bool = False
     is_furniture: bool = False
-    good: bool | None = None
 
 
 @dataclass
@@ -109,7 +110,7 @@ class _Reader:
         if name in ENDED_BY:
             self.end_last(*ENDED_BY[name])
         if name not in VOID_TAGS:
-            role = "" if self.roles["furniture"] else "furniture" if is_furniture(name, attributes) else "article" if name in ARTICLE_TAGS else ""
+            role = "" if self.roles["furniture"] else "furniture" if is_furniture(name, attributes) else "article" if name in ARTICLE_TAGS and not has_furniture_name(attributes) else ""
             if role:
                 self.close_block()
                 self.roles[role] += 1
@@ -143,6 +144,10 @@ def is_furniture(name: str, attributes: str) -> bool:
         return True
     if not attributes or name in ("html", "body", *ARTICLE_TAGS) and "comment" not in attributes:
         return False
+    return has_furniture_name(attributes)
+
+
+def has_furniture_name(attributes: str) -> bool:
     named = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
     return not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
 
@@ -166,39 +171,56 @@ def page_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
+def is_set_apart(block: Block) -> bool:
+    """Whether markup or links tell that a block is no main text."""
+    return block.is_furniture or block.linked > (LINKED_IN_ARTICLE if block.in_article else LINKED) * len(block.text)
+
+
 def decide(block: Block) -> bool | None:
-    """First pass: main text or not, or None for a block too short to tell."""
-    if block.is_furniture:
-        return False
-    if block.in_article:
-        return True
-    if block.linked > LINKED * len(block.text):
+    """First pass: main text or not, or None for a block that only its neighbours can tell."""
+    if is_set_apart(block):
         return False
     if len(block.text) < SHORT:
         return None
     words = _WORDS.findall(block.text.lower())
     stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    return stops >= (FEW_STOPS if len(block.text) >= LONG else MANY_STOPS)
+    if stops >= (FEW_STOPS if len(block.text) >= LONG else MANY_STOPS):
+        return True
+    return None if block.in_article else False
 
 
-def main_text(page: str | None) -> str:
-    """The main text of a page, one line per block; empty for a missing page or one without any.
-
-    Where a page marks its article, all of the article counts and nothing
-    else; the block rules judge pages that mark none.
-    """
-    blocks = page_blocks(page or "")
-    if any(b.in_article and not b.is_furniture for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
-    for block in blocks:
-        block.good = decide(block)
-    labels = [b.good for b in blocks]
-    before, after = labels[:], labels[:]  # nearest decided label on each side
+def nearest_labels(labels: list[bool | None]) -> list[tuple[bool | None, bool | None]]:
+    """For each place the nearest decided label before and after it, or its own."""
+    before, after = labels[:], labels[:]
     for i in range(1, len(labels)):
         before[i] = labels[i] if labels[i] is not None else before[i - 1]
         after[-i - 1] = labels[-i - 1] if labels[-i - 1] is not None else after[-i]
-    kept = [b.text for b, x, y in zip(blocks, before, after, strict=True) if x is not False and y is not False]
-    return "\n".join(kept)
+    return list(zip(before, after, strict=True))
+
+
+def label_blocks(blocks: list[Block]) -> list[bool]:
+    """Both passes: whether each block is main text.
+
+    An open block is left out if a neighbour is no main text; in an article,
+    only if the neighbours on both sides are in one too and are no main text.
+    Where the first pass finds no main text at all, neighbours tell nothing,
+    and all that is not set apart counts.
+    """
+    first = [decide(b) for b in blocks]
+    if True not in first:
+        return [not is_set_apart(b) for b in blocks]
+    around = nearest_labels(first)
+    inside = nearest_labels([x if b.in_article and not b.is_furniture else None for b, x in zip(blocks, first, strict=True)])
+    return [
+        x if x is not None else near != (False, False) if b.in_article else False not in far
+        for b, x, near, far in zip(blocks, first, inside, around, strict=True)
+    ]
+
+
+def main_text(page: str | None) -> str:
+    """The main text of a page, one line per block; empty for a missing page or one without any."""
+    blocks = page_blocks(page or "")
+    return "\n".join(b.text for b, good in zip(blocks, label_blocks(blocks), strict=True) if good)
 
 
 def with_main_text(pages: DataFrame, out_col: str, html_col: str = "html") -> DataFrame:

@@ -134,3 +134,17 @@ def test_text_after_unclosed_furniture():
         assert pages.main_text(page) == running.strip()
     assert pages.main_text("<p>We met at noon.</p><p>Then it rained.</p>") == "We met at noon.\nThen it rained."
     assert pages.main_text("<p><b>" * 50_000 + running) == running.strip()
+
+
+def test_block_rules_judge_pages_with_an_article():
+    running = "It was the best of all that we had seen on the way to the hills. " * 4
+    links = "<ul><li><a href=x>More about hills</a><li><a href=y>More about ways</a></ul>"
+    teaser = "<article class=related><h2>Read next</h2><a href=x>A day at the sea</a></article>"
+    assert pages.main_text(f"<div><p>{running}</p></div>{teaser}<footer>end</footer>") == running.strip()
+    assert running.strip() in pages.main_text(f"<div><p>{running}</p></div><article>Hills</article>")
+    assert pages.main_text(f"<article><h1>Hills</h1><p>{running}</p>{links}</article>") == f"Hills\n{running.strip()}"
+    # languages without known stop words, and listings, stay whole in an article
+    other = "Dzisiaj rano poszliśmy razem przez las, potem wróciliśmy drogą wzdłuż rzeki. " * 3
+    assert pages.main_text(f"<nav>Menu</nav><article><h1>Las</h1><p>{other}</p>{links}</article>") == f"Las\n{other.strip()}"
+    assert pages.main_text(f"<article><p>{running}</p><pre>{'x = y; ' * 30}</pre></article>").count("\n") == 1
+    assert pages.main_text("<nav>Menu</nav><p>We met at noon.</p><footer>end</footer>") == "We met at noon."
