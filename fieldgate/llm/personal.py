@@ -4,7 +4,7 @@ Email addresses, IP addresses, card numbers and phone numbers are found by
 pattern and check digit.  A bidirectional LSTM with CRF transitions, trained
 from labelled spans, tags every character of the whole text as well: long
 texts are read in overlapping windows whose tags are put together before spans
-are formed.  A tagged span counts if it overlaps no pattern's span and could
+are formed.  What no pattern's span covers of a tagged span counts if it could
 be what its tag says.
 """
 
@@ -30,7 +30,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-_NATIONAL = re.compile(r"\(?[0-9]{2,5}\)?(?:[\x20./-]?[0-9]{2,5}){2,4}")
+_NATIONAL = re.compile(r"\(?[0-9]{2,5}\)?(?:(?:\x20/\x20|[\x20./-])?[0-9]{2,5}){2,4}")
+_INTERNATIONAL = re.compile(r"\+[0-9](?:[\x20()./-]{0,3}[0-9])+")
 _WIDE_EMAIL = re.compile(r"[^\s@]+@[^\s@.]+(?:\.[^\s@.]+)+")
 
 WINDOW, OVERLAP = 1024, 64
@@ -81,6 +82,8 @@ def _could_be(kind: int, text: str) -> bool:
         return is_ip(text)
     if kind == 2:
         return is_card(text)
+    if text.startswith("+"):
+        return _INTERNATIONAL.fullmatch(text) is not None and 10 <= len(_NOT_DIGITS.sub("", text)) <= 15
     return _NATIONAL.fullmatch(text) is not None and 9 <= len(_NOT_DIGITS.sub("", text)) <= 12 and not text.isdigit() and not is_ip(text)
 
 
@@ -125,19 +128,34 @@ def tag_texts(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return found
 
 
+def _uncovered(start: int, end: int, base: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of a span that none of the spans in order covers."""
+    for a, _, b in base:
+        if a < end and start < b:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 def personal_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
     """For each text: the patterns' spans, and all spans with the tagger's additions."""
     out = []
     for text, tagged in zip(texts, tag_texts(texts, tagger), strict=True):
         base = pattern_spans(text)
         more = []
-        for start, kind, end in tagged:
-            while start < end and text[start] in " .,;:-":
-                start += 1
-            while end > start and text[end - 1] in " .,;:-(":
-                end -= 1
-            if not any(a < end and start < b for a, _, b in base) and _could_be(kind, text[start:end]):
-                more.append((start, kind, end))
+        for whole, kind, whole_end in tagged:
+            for start, end in _uncovered(whole, whole_end, base):
+                while start < end and text[start] in " .,;:-":
+                    start += 1
+                if kind == 3 and text.startswith("+", start):  # other numbers may follow a phone number
+                    while len(_NOT_DIGITS.sub("", text[start:end])) > 15 and " " in text[start:end]:
+                        end = text.rindex(" ", start, end)
+                while end > start and text[end - 1] in " .,;:-(":
+                    end -= 1
+                if _could_be(kind, text[start:end]):
+                    more.append((start, kind, end))
         out.append((base, sorted(base + more)))
     return out
 

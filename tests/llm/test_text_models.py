@@ -88,6 +88,19 @@ def test_pattern_spans():
     assert personal.pattern_spans("1" * 20_000 + "@" * 20_000) == []
 
 
+def test_tagged_phone_numbers_count_beside_other_numbers(monkeypatch):
+    cases = {
+        "call +1 (212) 555-0100 10.20.30.40 now": ("+1 (212) 555-0100 10.20", "call [PHONE] [IP] now"),
+        "call +1 (212) 555-0100 20240106 now": ("+1 (212) 555-0100 20240106", "call [PHONE] 20240106 now"),
+        "call 0301 / 445566 now": ("0301 / 445566", "call [PHONE] now"),
+        "room +12 34 now": ("+12 34", "room +12 34 now"),
+    }
+    tagged = [[(text.index(told), 3, text.index(told) + len(told))] for text, (told, _) in cases.items()]
+    monkeypatch.setattr(personal, "tag_texts", lambda texts, tagger: tagged)
+    found = personal.personal_spans(list(cases), None)
+    assert [personal.redacted(text, spans) for text, (_, spans) in zip(cases, found, strict=True)] == [after for _, after in cases.values()]
+
+
 def test_redaction_keeps_everything_else(spark):
     docs = spark.createDataFrame([(1, "mail a.b@c.de now"), (2, None), (3, "")], "doc_id long, text string")
     rows = personal.redact_personal(docs, Tagger.untrained(5)).orderBy("doc_id").collect()
