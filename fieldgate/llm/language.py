@@ -52,6 +52,7 @@ def trigram_profiles(texts: list[str | None]) -> np.ndarray:
         kinds, kind = np.unique(codes, return_inverse=True)
         letter = np.array([chr(c).isalpha() for c in kinds])[kind]
         keep = letter | np.append(letter[1:], False)  # of a run of others only the last stays
+        keep[np.cumsum([len(x) for x in lowered]) - 1] = True  # and the blank that ends a text
         codes, owner, letter = np.where(letter, codes, 32)[keep].astype(np.uint32), owner[keep], letter[keep]
         if len(codes) < 3:
             continue

@@ -58,6 +58,12 @@ def test_held_out_languages(spark, sf_dir):
     assert language.trigram_profiles(["", None, "12 !?"]).any() == False  # noqa: E712
 
 
+def test_the_last_letter_counts():
+    assert language.trigram_profiles(["A.", "a", "1", "b"]).any(axis=1).tolist() == [True, True, False, True]
+    alone, followed, marked = language.trigram_profiles(["so it was"]), language.trigram_profiles(["so it was", "then"]), language.trigram_profiles(["so it was ?!"])
+    assert np.array_equal(alone[0], followed[0]) and np.array_equal(alone[0], marked[0])
+
+
 def test_long_texts_profile_like_short_ones():
     whole = "ein kurzer satz über nichts " * 60_000
     assert np.allclose(language.trigram_profiles([whole])[0], language.trigram_profiles([whole[: 28 * 100]])[0], atol=0.02)
