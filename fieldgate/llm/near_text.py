@@ -22,8 +22,10 @@ from fieldgate.llm.frames import fresh_name, saved
 from fieldgate.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: 26 bands of 7 coordinates: a pair at similarity 0.85 shares no band with a chance of 4 in 100,000
+#: bands of a signature, and the most coordinates in one
 BANDS, BAND_ROWS = 26, 7
+#: the chance with which a pair at the wanted similarity may share no band
+MISSED = 5e-5
 #: shingles held at once while a candidate group is compared; larger groups are compared in blocks
 GROUP_SHINGLES = 2_000_000
 
@@ -67,12 +69,18 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(_scatter(sums))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Circulant MinHash: the smallest shifted second permutation per coordinate."""
+def band_rows(percent: int) -> int:
+    """The most coordinates a band can have to miss pairs at this similarity no more often than MISSED."""
+    return max((n for n in range(1, BAND_ROWS + 1) if (1 - (percent / 100) ** n) ** BANDS <= MISSED), default=1)
+
+
+def signature(shingles: np.ndarray, size: int) -> np.ndarray:
+    """Circulant MinHash: the smallest shifted second permutation for each of `size` coordinates."""
+    shifts = _SHIFTS[:size]
     first = (shingles >> np.uint64(32)).astype(np.uint32)
-    smallest = np.full(len(_SHIFTS), 0xFFFFFFFF, np.uint32)
+    smallest = np.full(size, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(first), 1024):
-        x = first[None, at : at + 1024] + _SHIFTS
+        x = first[None, at : at + 1024] + shifts
         for shift, odd in ((16, 0x7FEB352D), (15, 0x846CA68B)):
             x ^= x >> np.uint32(shift)
             x *= np.uint32(odd)
@@ -80,10 +88,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, n_rows: int) -> np.ndarray:
     """One 64-bit key per band; documents with a key in common are candidates."""
-    rows = signature(shingles).reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    return _scatter((rows * _BAND).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    rows = signature(shingles, BANDS * n_rows).reshape(BANDS, n_rows).astype(np.uint64)
+    return _scatter((rows * _BAND[:, :n_rows]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -116,19 +124,21 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def text_sketches(docs: DataFrame) -> DataFrame:
+def text_sketches(docs: DataFrame, percent: int) -> DataFrame:
     """(doc_id, text_key, n_shingles, node, bands) per row of (doc_id, text).
 
     `node` stands for the shingle set: equal sets have equal nodes, and a text
-    without words has none.
+    without words has none.  Texts that reach `percent`
+    similarity share a band almost surely.
     """
+    n_rows = band_rows(percent)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 found = shingle_set(text)
-                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), band_keys(found)) if len(found) else (0, None, None))
+                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), band_keys(found, n_rows)) if len(found) else (0, None, None))
             yield batch[["doc_id", "text_key"]].assign(n_shingles=[r[0] for r in rows], node=[r[1] for r in rows], bands=[r[2] for r in rows])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -156,7 +166,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     with nothing.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = saved(text_sketches(texts), "sketches")
+    sketches = saved(text_sketches(texts, percent), "sketches")
     place = F.struct(F.col("doc_id"), F.col("text_key"))
     nodes = sketches.filter(F.col("node").isNotNull()).groupBy("node")
     nodes = saved(nodes.agg(F.min(place).alias("sample"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")), "text-nodes")

@@ -106,3 +106,15 @@ def test_neighbours_recall(spark, monkeypatch):
         total += 10
     assert hits / total >= 0.9
     assert neighbours.nearest(df.limit(0), df.filter(F.col("vec_id") < 0)).count() == 0
+
+
+@pytest.mark.parametrize("percent,own", [(80, 10), (85, 8)])
+def test_pairs_at_the_wanted_similarity_share_a_band(percent, own):
+    rng = np.random.default_rng(5)
+    n_rows, missed = near_text.band_rows(percent), 0
+    for _ in range(4000):
+        values = rng.integers(0, 1 << 63, 100, dtype=np.uint64)  # of 100 shingles, percent are in both sets
+        both, rest = values[:percent], values[percent:]
+        a, b = (near_text.band_keys(np.concatenate([both, half]), n_rows) for half in (rest[:own], rest[own:]))
+        missed += not (a == b).any()
+    assert missed <= 1
