@@ -1,5 +1,6 @@
 """Text operators against exact counterparts, round trips and held-out accuracy, odd rows included."""
 
+import hashlib
 import json
 import os
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fieldgate.llm import bpe, language, mixing, pages, personal, quality, urls
 from fieldgate.llm.tagger import Tagger
 
@@ -32,6 +34,12 @@ def test_missing_and_empty_texts_have_no_ids(spark):
     assert bpe.with_token_ids(docs.limit(0), bpe.read_vocabulary(), "ids").count() == 0
 
 
+def test_last_stage_decodes_what_it_encodes(spark):
+    docs = spark.createDataFrame([(i, "web", text) for i, text in enumerate(["hello there", "it's ½ x² 日本語 🙂"])], "doc_id long, source string, text string")
+    rows = corpus_pipeline.encode_texts(spark, docs, "").join(docs, "doc_id").collect()
+    assert len(rows) == 2 and all(r["n_tokens"] > 0 and r["decoded_sha256"] == hashlib.sha256(r["text"].encode()).hexdigest() for r in rows)
+
+
 def test_grades_separate_held_out_texts(spark):
     # made up for the test: harsh texts hold one odd word, poor ones shout
     rng = np.random.default_rng(1)
