@@ -53,6 +53,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """The rows of `df`, computed once, in a folder of their own below the shared root.
+
+    For results that are read after the job that made them; `stored` is for
+    rows that are needed only while a block of writes runs.
+    """
+    folder = new_workspace(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def stored(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """The rows of `df` for several writes: computed once and kept in the shared folder meanwhile.
