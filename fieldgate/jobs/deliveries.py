@@ -15,6 +15,7 @@ from fieldgate.functions.rules import ERROR_COLUMN, VIOLATIONS_TYPE
 from fieldgate.jobs.records import EXAMPLE_RUN_TS, INTAKE_RULES, person_records
 from fieldgate.operators.enrich import add_fields
 from fieldgate.operators.validate import explode_violations, validate, with_route
+from fieldgate.plans.build import checked_intake
 from fieldgate.plans.dataflow import RunSettings, apply_steps, deliver_sinks
 from fieldgate.session import new_workspace
 from fieldgate.sinks.files import read_json_folder, write_json, write_json_copies
@@ -74,33 +75,20 @@ def sink_kafka_multi_topic(spark: SparkSession, root: str) -> DataFrame:
 
 _EVENT = StructType([StructField("event_id", LongType())])
 
-# The example routing: validate, stamp valid rows, publish them, overwrite rejects.
-ROUTE_STEPS = [
-    {"name": "checks", "type": "validate_fields",
-     "params": {"input": "person", "validations": [{"field": "office", "validations": ["notEmpty"]},
-                                                   {"field": "age", "validations": ["notNull"]}]}},
-    {"name": "stamped", "type": "add_fields",
-     "params": {"input": "checks_ok", "addFields": [{"name": "dt", "function": "current_timestamp"}]}},
-]
-ROUTE_SINKS = [
-    {"input": "stamped", "name": "to-topic", "topics": ["person"], "format": "KAFKA"},
-    {"input": "checks_ko", "name": "to-discards", "paths": ["/discards"], "format": "JSON", "saveMode": "OVERWRITE"},
-]
-
-
 def route_sinks(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows to topic person, rejects to folder discards; every row lands once."""
     ws = new_workspace(spark, "route")
     records = person_records(spark, root)
-    scope = apply_steps({"person": records}, ROUTE_STEPS, EXAMPLE_RUN_TS)
+    steps, sinks = checked_intake("person", INTAKE_RULES, "person", "/discards")
+    scope = apply_steps({"person": records}, steps, EXAMPLE_RUN_TS)
     log = FolderTopicLog(ws + "/topics")
-    deliver_sinks(scope, ROUTE_SINKS, RunSettings(storage_root=ws, topic_writer=log))
+    deliver_sinks(scope, sinks, RunSettings(storage_root=ws, topic_writer=log))
     topic = log.read(spark, "person").select(
         F.lit("topic:person").alias("sink"),
         F.from_json("value", _EVENT)["event_id"].alias("event_id"),
         F.array().cast(VIOLATIONS_TYPE).alias(ERROR_COLUMN),
     )
-    folder = read_json_folder(spark, ws + "/discards", scope["checks_ko"].schema).select(
+    folder = read_json_folder(spark, ws + "/discards", scope["person_checks_ko"].schema).select(
         F.lit("folder:discards").alias("sink"), "event_id", ERROR_COLUMN
     )
     return topic.unionByName(folder)

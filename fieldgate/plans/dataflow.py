@@ -16,10 +16,11 @@ writing, so it can read those files.
 from __future__ import annotations
 
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldgate.functions.stamps import new_run_ts
@@ -62,13 +63,19 @@ class RunSettings:
 
 @dataclass
 class Delivery:
-    """One sink delivered by a run: where its input went."""
+    """One sink delivered by a run: where its input went, and how many records it had.
+
+    `dataflow_pos` and `sink_pos` are the places in the spec's lists, from 0.
+    """
 
     dataflow: str
     sink: str
     format: str
     input: str
     destinations: list[str] = field(default_factory=list)
+    records: int = 0
+    dataflow_pos: int = 0
+    sink_pos: int = 0
 
 
 class NoTopicWriter(ValueError):
@@ -129,10 +136,14 @@ def deliver_sinks(
     settings: RunSettings,
     flow_name: str = "",
 ) -> list[Delivery]:
-    """Deliver each sink in order; the first failing write stops the rest."""
+    """Deliver each sink in order; the first failing write stops the rest.
+
+    Records are counted while they are written, so no sink's input is read twice.
+    """
     deliveries = []
-    for sink in sinks or []:
-        df = _lookup(scope, sink["input"], sink.get("name"))
+    for pos, sink in enumerate(sinks or []):
+        counted = Observation()
+        df = _lookup(scope, sink["input"], sink.get("name")).observe(counted, F.count(F.lit(1)).alias("records"))
         if sink["format"] == "KAFKA":
             if settings.topic_writer is None:
                 raise NoTopicWriter(f"sink {sink.get('name')!r} needs a topic writer, and the run has none")
@@ -141,7 +152,8 @@ def deliver_sinks(
         else:
             dest = [settings.resolve(p) for p in sink["paths"]]
             write_json_copies(df, dest)
-        deliveries.append(Delivery(flow_name, sink.get("name"), sink["format"], sink["input"], dest))
+        records = counted.get["records"] if dest else 0  # without a destination nothing was written
+        deliveries.append(Delivery(flow_name, sink.get("name"), sink["format"], sink["input"], dest, records, sink_pos=pos))
     return deliveries
 
 
@@ -210,6 +222,6 @@ def run_spec(
         raise NoTopicWriter("the spec has a topic sink but the run has no topic writer")
     run_ts = settings.run_ts or new_run_ts()
     out: list[Delivery] = []
-    for flow in doc["dataflows"]:
-        out.extend(run_dataflow(spark, flow, settings, run_ts, bound))
+    for pos, flow in enumerate(doc["dataflows"]):
+        out.extend(replace(d, dataflow_pos=pos) for d in run_dataflow(spark, flow, settings, run_ts, bound))
     return out

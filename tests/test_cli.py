@@ -4,9 +4,11 @@ import json
 import os
 
 from fieldgate.cli import main, run_from_args
-from fieldgate.plans.examples import SAMPLE_INTAKE_SPEC
+from fieldgate.plans.build import intake_spec
 from fieldgate.sinks.topics import FolderTopicLog
 
+SPEC = intake_spec("guests", "/landing/guests/*", [("room", ["notEmpty"])], "arrivals", "/held")
+
 
 def test_bad_spec_exits_with_two(capsys):
     assert main(["--spec", '{"dataflows": [ {"name": "x", ', "--check-only"]) == 2
@@ -14,7 +16,7 @@ def test_bad_spec_exits_with_two(capsys):
 
 
 def test_check_only_runs_nothing(spark, scratch):
-    status, deliveries = run_from_args(spark, ["--spec", json.dumps(SAMPLE_INTAKE_SPEC), "--check-only"])
+    status, deliveries = run_from_args(spark, ["--spec", json.dumps(SPEC), "--check-only"])
     assert status == 0 and deliveries == []
 
 
@@ -22,20 +24,19 @@ def test_run_with_mount_and_topic_log(spark, scratch):
     landing = os.path.join(scratch, "elsewhere")
     os.makedirs(landing)
     with open(os.path.join(landing, "p.json"), "w") as fh:
-        # made-up person records for the test
-        fh.write('{"name":"Ana","age":30,"office":"BIO"}\n{"name":"Bo","office":""}\n')
+        fh.write('{"room":"12b","nights":2}\n{"room":""}\n')
     spec_file = os.path.join(scratch, "spec.json")
     with open(spec_file, "w") as fh:
-        json.dump(SAMPLE_INTAKE_SPEC, fh)
+        json.dump(SPEC, fh)
     root = os.path.join(scratch, "root")
     status, deliveries = run_from_args(
         spark,
-        ["--spec", spec_file, "--storage-root", root, "--mount", f"/landing/person={landing}",
+        ["--spec", spec_file, "--storage-root", root, "--mount", f"/landing/guests={landing}",
          "--topic-log", os.path.join(scratch, "log"), "--run-ts", "2026-04-01T00:00:00Z"],
     )
     assert status == 0
-    assert [(d.sink, d.format) for d in deliveries] == [("people-topic", "KAFKA"), ("people-rejects", "JSON")]
-    msgs = [r["value"] for r in FolderTopicLog(os.path.join(scratch, "log")).read(spark, "person").collect()]
-    assert msgs == ['{"age":30,"name":"Ana","office":"BIO","dt":"2026-04-01T00:00:00.000Z"}']
-    rejects = [json.loads(r["value"]) for r in spark.read.text(os.path.join(root, "discards", "person")).collect()]
-    assert [r["name"] for r in rejects] == ["Bo"]
+    assert [(d.sink, d.format, d.records) for d in deliveries] == [("landed-valid", "KAFKA", 1), ("landed-rejects", "JSON", 1)]
+    msgs = [r["value"] for r in FolderTopicLog(os.path.join(scratch, "log")).read(spark, "arrivals").collect()]
+    assert msgs == ['{"nights":2,"room":"12b","dt":"2026-04-01T00:00:00.000Z"}']
+    held = [json.loads(r["value"]) for r in spark.read.text(os.path.join(root, "held")).collect()]
+    assert [r["room"] for r in held] == [""]

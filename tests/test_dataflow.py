@@ -1,174 +1,230 @@
-"""Spec-driven runs: the sample intake end to end, spec checks and run order."""
+"""Spec-driven runs: deliveries, refusals before any write, failures half way and the audit table."""
 
 import copy
 import json
 import os
+from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
 
+from fieldgate.jobs.specs import dataflow_specs, latest_spec_versions, overwrite_conflicts, spec_overwrite_conflicts
+from fieldgate.plans import build
+from fieldgate.plans.audit import read_audit, run_audited
 from fieldgate.plans.dataflow import NoTopicWriter, RunSettings, run_spec
-from fieldgate.plans.examples import SAMPLE_INTAKE_SPEC
 from fieldgate.plans.spec import SpecError, spec_problems
 from fieldgate.session import child_names, shared_root
 from fieldgate.sinks.files import OverlappingPaths
 from fieldgate.sinks.topics import FolderTopicLog
 
-# invented for the test: each rule broken alone, both broken, none broken
-SAMPLE_LINES = [
-    '{"name":"No Office","age":52,"office":""}',
-    '{"name":"No Age","office":"OSL"}',
-    '{"name":"Neither","office":""}',
-    '{"name":"Complete","age":28,"office":"OSL"}',
-]
+RULES = [("berth.deck", ["notNull", "notEmpty"]), ("tonnes", ["notNull"])]
+SPEC = build.intake_spec("cargo", "/landing/cargo/*", RULES, "cargo", "/held/cargo")
 RUN_TS = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+REPEATED = '{"crate":1,"tonnes":4,"berth":{"deck":"C"}}'
+#: one line for each way a record can fare
+LINES = {
+    "valid, delivered twice": REPEATED,
+    "the same again": REPEATED,
+    "nested field missing": '{"crate":2,"tonnes":1,"berth":{"row":9}}',
+    "nested field empty": '{"crate":3,"tonnes":8,"berth":{"deck":""}}',
+    "cut off": '{"crate":4,"tonnes":2,"ber',
+    "weight missing": '{"crate":5,"berth":{"deck":"A"}}',
+}
 
-def land(root, lines, name="input-data.json"):
-    folder = os.path.join(root, "landing", "person")
+
+def land(root, lines=tuple(LINES.values())):
+    folder = os.path.join(root, "landing", "cargo")
     os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+    with open(os.path.join(folder, "manifest.json"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
 
 
-def test_sample_intake_end_to_end(spark, scratch):
-    land(scratch, SAMPLE_LINES)
-    log = FolderTopicLog(os.path.join(scratch, "topics"))
-    run_spec(spark, SAMPLE_INTAKE_SPEC, RunSettings(storage_root=scratch, topic_writer=log, run_ts=RUN_TS))
-    msgs = [r["value"] for r in log.read(spark, "person").collect()]
-    assert msgs == ['{"age":28,"name":"Complete","office":"OSL","dt":"2025-01-01T00:00:00.000Z"}']
-    rejects = sorted(r["value"] for r in spark.read.text(os.path.join(scratch, "discards", "person")).collect())
-    assert rejects == sorted([
-        '{"age":52,"name":"No Office","office":"","failed_validations":[{"field":"office","error":"Field cannot be empty"}]}',
-        '{"name":"No Age","office":"OSL","failed_validations":[{"field":"age","error":"Field cannot be null"}]}',
-        '{"name":"Neither","office":"","failed_validations":[{"field":"office","error":"Field cannot be empty"},{"field":"age","error":"Field cannot be null"}]}',
-    ])
+def settings(root, **more):
+    return RunSettings(storage_root=root, topic_writer=FolderTopicLog(os.path.join(root, "topics")), **more)
+
+
+def sent(spark, root, topic=None):
+    return [json.loads(r["value"]) for r in FolderTopicLog(os.path.join(root, "topics")).read(spark, topic).collect()]
+
+
+def held(spark, root, folder="held/cargo"):
+    return [json.loads(r["value"]) for r in spark.read.text(os.path.join(root, folder)).collect()]
+
+
+def changed(*path, to):
+    """The spec with one part of its dataflow replaced."""
+    spec = copy.deepcopy(SPEC)
+    part = spec["dataflows"][0]
+    for key in path[:-1]:
+        part = part[key]
+    part[path[-1]] = to
+    return spec
+
+
+def test_every_record_lands_once_with_its_reasons(spark, scratch):
+    land(scratch)
+    deliveries = run_spec(spark, SPEC, settings(scratch, run_ts=RUN_TS))
+    assert sent(spark, scratch) == [{**json.loads(REPEATED), "dt": "2025-01-01T00:00:00.000Z"}] * 2
+    errors = {r.get("crate"): [(e["field"], e["error"]) for e in r["failed_validations"]] for r in held(spark, scratch)}
+    missing = "Field cannot be null"
+    assert errors == {
+        2: [("berth.deck", missing)], 3: [("berth.deck", "Field cannot be empty")], 5: [("tonnes", missing)],
+        None: [("berth.deck", missing), ("tonnes", missing)],
+    }
+    assert [r["_corrupt_record"] for r in held(spark, scratch) if "crate" not in r] == [LINES["cut off"]]
+    assert [(d.sink, d.records) for d in deliveries] == [("landed-valid", 2), ("landed-rejects", 4)]
     assert not spark.sparkContext._jsc.getPersistentRDDs().size()
 
 
 def test_one_run_timestamp_for_every_write(spark, scratch):
-    land(scratch, SAMPLE_LINES)
-    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
-    spec["dataflows"][0]["sinks"][0]["topics"] = ["a", "b"]
-    log = FolderTopicLog(os.path.join(scratch, "topics"))
-    run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=log))
-    stamps = {json.loads(r["value"])["dt"] for r in log.read(spark).collect()}
-    assert len(stamps) == 1
+    land(scratch)
+    run_spec(spark, changed("sinks", 0, "topics", to=["a", "b"]), settings(scratch))
+    assert len(sent(spark, scratch)) == 4 and len({m["dt"] for m in sent(spark, scratch)}) == 1
 
 
 def test_problems_are_reported_before_anything_runs(spark, scratch):
-    land(scratch, SAMPLE_LINES)
-    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
-    spec["dataflows"][0]["transformations"][1]["params"]["addFields"][0]["function"] = "uuid"
+    land(scratch)
+    spec = changed("transformations", 1, "params", "addFields", 0, "function", to="uuid")
     spec["dataflows"][0]["transformations"].reverse()
     with pytest.raises(SpecError) as err:
-        run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=FolderTopicLog(scratch + "/t")))
+        run_spec(spark, spec, settings(scratch))
     text = " ".join(err.value.problems)
     assert "unknown function 'uuid'" in text and "not bound before it" in text
-    assert not os.path.exists(os.path.join(scratch, "discards"))
+    assert not os.path.exists(os.path.join(scratch, "held"))
 
 
-def test_spec_problems_cover_the_stored_defects():
-    good = json.dumps(SAMPLE_INTAKE_SPEC)
-    assert spec_problems(good) == []
+@pytest.mark.parametrize("path,to,problem", [
+    (("sources", 0, "format"), "KAFKA", "format 'KAFKA'"),
+    (("transformations", 0, "params", "validations", 0, "validations"), ["notBlank"], "unknown rule 'notBlank'"),
+    (("sinks", 1, "saveMode"), "APPEND", "saveMode 'APPEND'"),
+    (("sinks", 1, "paths"), ["/landing/cargo"], "overlaps source folder"),
+    (("sinks", 0, "topics"), [], "non-empty topics"),
+    (("sinks",), None, "sinks must be a list"),
+    (("sources", 0, "format"), ["JSON"], ""), (("transformations", 1, "type"), ["JSON"], ""), (("sinks", 1, "input"), ["JSON"], ""),
+    (("sinks", 1, "saveMode"), ["JSON"], ""), (("sinks", 1, "format"), ["JSON"], ""),
+])
+def test_each_defect_is_a_problem(path, to, problem):
+    assert any(problem in p for p in spec_problems(changed(*path, to=to)))
+
+
+def test_whole_and_broken_documents():
+    assert spec_problems(json.dumps(SPEC)) == []
     assert spec_problems('{"dataflows": [ {"name": "x", ')[0].startswith("not valid JSON")
-    bad = copy.deepcopy(SAMPLE_INTAKE_SPEC)
-    flow = bad["dataflows"][0]
-    flow["sources"][0]["format"] = "KAFKA"
-    flow["transformations"][0]["params"]["validations"][0]["validations"] = ["notBlank"]
-    flow["sinks"][1]["saveMode"] = "APPEND"
-    flow["sinks"][1]["paths"] = ["/landing/person"]
-    flow["sinks"][0]["topics"] = []
-    problems = " | ".join(spec_problems(bad))
-    for part in ["format 'KAFKA'", "unknown rule 'notBlank'", "saveMode 'APPEND'", "overlaps source folder", "non-empty topics"]:
-        assert part in problems
-    del flow["sinks"]
-    assert any("sinks must be a list" in p for p in spec_problems(bad))
 
 
 def test_failed_sink_keeps_earlier_writes_and_leaves_no_stored_rows(spark, scratch):
-    land(scratch, SAMPLE_LINES)
-    with open(os.path.join(scratch, "discards"), "w") as fh:
+    land(scratch)
+    with open(os.path.join(scratch, "held"), "w") as fh:
         fh.write("a file where the sink needs a folder")
-    log = FolderTopicLog(os.path.join(scratch, "topics"))
-    with pytest.raises(Exception, match="discards"):
-        run_spec(spark, SAMPLE_INTAKE_SPEC, RunSettings(storage_root=scratch, topic_writer=log))
-    assert log.read(spark).count() == 1
+    with pytest.raises(Exception, match="held"):
+        run_spec(spark, SPEC, settings(scratch))
+    assert len(sent(spark, scratch)) == 2
     assert not [name for name in child_names(spark, shared_root(spark)) if name.startswith("source-")]
 
 
 def test_missing_topic_writer_is_refused_before_any_write(spark, scratch):
-    land(scratch, SAMPLE_LINES)
-    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
+    land(scratch)
+    spec = copy.deepcopy(SPEC)
     spec["dataflows"][0]["sinks"].reverse()
     with pytest.raises(NoTopicWriter):
         run_spec(spark, spec, RunSettings(storage_root=scratch))
-    assert not os.path.exists(os.path.join(scratch, "discards"))
-
-
-@pytest.mark.parametrize("part,key", [("sources", "format"), ("transformations", "type"), ("sinks", "input"), ("sinks", "saveMode"), ("sinks", "format")])
-def test_lists_where_names_belong_are_problems_not_errors(part, key):
-    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
-    spec["dataflows"][0][part][-1][key] = ["JSON"]
-    assert spec_problems(spec)
+    assert not os.path.exists(os.path.join(scratch, "held"))
 
 
 def test_extra_schema_object_and_sink_above_a_source_are_no_spec_problems(spark, scratch):
-    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
-    spec["dataflows"][0]["sources"][0]["schema"] = {"owner": "hr"}
-    spec["dataflows"][0]["sinks"][1]["paths"] = ["/landing"]
+    spec = changed("sinks", 1, "paths", to=["/landing"])
+    spec["dataflows"][0]["sources"][0]["schema"] = {"owner": "harbour"}
     assert spec_problems(spec) == []
-    land(scratch, SAMPLE_LINES)
+    land(scratch)
     with pytest.raises(OverlappingPaths):  # the run itself refuses it
-        run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=FolderTopicLog(scratch + "/t")))
+        run_spec(spark, spec, settings(scratch))
+
+
+def two_stages():
+    """The second dataflow reads the rejects of the first and keeps those with a deck."""
+    first = {"name": "weighed", "sources": [{"name": "all", "path": "/landing/cargo/*", "format": "JSON"}],
+             "transformations": [build.check("weight", "all", [("tonnes", ["notNull"])])],
+             "sinks": [build.to_folders("light", "weight_ko", "/stage/light", "/stage/copy")]}
+    second = {"name": "placed", "sources": [{"name": "light", "path": "/stage/light/*", "format": "JSON"}],
+              "transformations": [build.check("deck", "light", [("berth.deck", ["notNull"])]), build.check("none", "deck_ok", [("berth.deck", ["notNull"])])],
+              "sinks": [build.to_topics("placed", "deck_ok", "placed"), build.to_folders("nothing", "none_ko", "/stage/nothing")]}
+    return {"dataflows": [first, second]}
 
 
 def test_second_dataflow_reads_first_ones_files(spark, scratch):
-    land(scratch, SAMPLE_LINES)
-    spec = {
-        "dataflows": [
-            {"name": "one", "sources": [{"name": "src", "path": "/landing/person/*", "format": "JSON"}],
-             "transformations": [{"name": "v", "type": "validate_fields",
-                                  "params": {"input": "src", "validations": [{"field": "age", "validations": ["notNull"]}]}}],
-             "sinks": [{"input": "v_ko", "name": "ko", "paths": ["/stage/ko"], "format": "JSON", "saveMode": "OVERWRITE"}]},
-            {"name": "two", "sources": [{"name": "ko", "path": "/stage/ko/*", "format": "JSON"}],
-             "transformations": [{"name": "w", "type": "validate_fields",
-                                  "params": {"input": "ko", "validations": [{"field": "office", "validations": ["notEmpty"]}]}}],
-             "sinks": [{"input": "w_ok", "name": "fixed", "topics": ["ok"], "format": "KAFKA"}]},
-        ]
-    }
-    log = FolderTopicLog(os.path.join(scratch, "topics"))
-    run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=log, run_ts=RUN_TS))
-    msgs = [json.loads(r["value"]) for r in log.read(spark).collect()]
-    assert msgs == [{"name": "No Age", "office": "OSL"}]
+    land(scratch)
+    run_spec(spark, two_stages(), settings(scratch, run_ts=RUN_TS))
+    assert sent(spark, scratch) == [{"berth": {"deck": "A"}, "crate": 5}]
 
 
-def test_lenient_runs_skip_unknown_rules_and_unreadable_sources(spark, scratch):
-    land(scratch, SAMPLE_LINES)
-    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
-    flow = spec["dataflows"][0]
-    flow["transformations"][0]["params"]["validations"] = [
-        {"field": "office", "validations": ["notEmpty", "notBlank"]},
-        {"field": "age", "validations": ["NotNull"]},
+def test_audit_counts_what_each_sink_received(spark, scratch):
+    land(scratch)
+    table = os.path.join(scratch, "audit")
+    assert read_audit(spark, table).collect() == []
+    run_audited(spark, 3, two_stages(), settings(scratch), table)
+    run_audited(spark, 4, SPEC, settings(scratch, run_ts=RUN_TS), table)
+    with pytest.raises(SpecError):
+        run_audited(spark, 5, changed("sinks", to=None), settings(scratch), table)
+    rows = [tuple(r) for r in read_audit(spark, table).orderBy("spec_id", "dataflow_pos", "sink_pos").collect()]
+    assert [r[:6] for r in rows] == [
+        (3, 0, 0, "weighed", "light", 2), (3, 1, 0, "placed", "placed", 1), (3, 1, 1, "placed", "nothing", 0),
+        (4, 0, 0, "cargo", "landed-valid", 2), (4, 0, 1, "cargo", "landed-rejects", 4),
     ]
-    flow["sources"].append({"name": "unused", "path": "/nowhere/*", "format": "JSON"})
-    log = FolderTopicLog(os.path.join(scratch, "topics"))
+    assert len({r[6] for r in rows[:3]}) == 1 and rows[3][6] == rows[4][6] != rows[0][6]
+    stamp = sent(spark, scratch, "cargo")[0]["dt"]
+    assert stamp == "2025-01-01T00:00:00.000Z"
+
+
+def test_lenient_runs_skip_unknown_rules_and_unreadable_sources(spark, scratch):
+    land(scratch)
+    rules = [{"field": "berth.deck", "validations": ["notEmpty", "notBlank"]}, {"field": "tonnes", "validations": ["NotNull"]}]
+    spec = changed("transformations", 0, "params", "validations", to=rules)
+    spec["dataflows"][0]["sources"].append({"name": "unused", "path": "/nowhere/*", "format": "JSON"})
     with pytest.raises(SpecError):
-        run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=log, run_ts=RUN_TS))
-    run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=log, run_ts=RUN_TS, strict=False))
-    names = sorted(json.loads(r["value"])["name"] for r in log.read(spark, "person").collect())
-    assert names == ["Complete", "No Age"]
+        run_spec(spark, spec, settings(scratch, run_ts=RUN_TS))
+    run_spec(spark, spec, settings(scratch, run_ts=RUN_TS, strict=False))
+    assert Counter(m.get("crate") for m in sent(spark, scratch)) == {1: 2, 2: 1, 5: 1, None: 1}
 
 
 def test_declared_source_schema_skips_inference(spark, scratch):
-    land(scratch, SAMPLE_LINES + ['{"name":"Eve","age":"x","office":"RIO"}'])
-    spec = copy.deepcopy(SAMPLE_INTAKE_SPEC)
-    spec["dataflows"][0]["sources"][0]["schema"] = "name string, age bigint, office string"
-    log = FolderTopicLog(os.path.join(scratch, "topics"))
-    run_spec(spark, spec, RunSettings(storage_root=scratch, topic_writer=log, run_ts=RUN_TS))
-    assert [r["value"] for r in log.read(spark, "person").collect()] == [
-        '{"name":"Complete","age":28,"office":"OSL","dt":"2025-01-01T00:00:00.000Z"}'
+    land(scratch, [REPEATED, '{"crate":6,"tonnes":"heavy","berth":{"deck":"B"}}'])
+    run_spec(spark, changed("sources", 0, "schema", to="crate bigint, tonnes bigint, berth struct<deck: string>"), settings(scratch, run_ts=RUN_TS))
+    assert [m["crate"] for m in sent(spark, scratch)] == [1]
+    (unfit,) = held(spark, scratch)
+    assert unfit["crate"] == 6 and unfit["_corrupt_record"] and unfit["failed_validations"] == [{"field": "tonnes", "error": "Field cannot be null"}]
+
+
+def spec_with_sinks(name, *flows):
+    """A stored spec whose dataflows (name, folders) only differ in the folders they replace."""
+    flows = [{"name": n, "sources": [], "sinks": [build.to_topics("t", "x", "/out/ko"), build.to_folders("f", "x", *paths)]} for n, paths in flows]
+    return name, json.dumps({"dataflows": flows})
+
+
+def test_folders_that_two_dataflows_replace(spark):
+    specs = [
+        spec_with_sinks("a", ("one", ["/out//ko/", "/out/ko"]), ("one", ["/out/ko/deep/er"])),
+        spec_with_sinks("b", ("two", ["/out/ko2", "/Out/ko"]), ("three", ["/mine", "/mine"])),
+        spec_with_sinks("Ä", ("four", ["/out/ko/deep/er//", "/mine/a"])),
     ]
-    rejects = [json.loads(r["value"]) for r in spark.read.text(os.path.join(scratch, "discards", "person")).collect()]
-    eve = [r for r in rejects if r.get("name") == "Eve"]
-    assert eve and eve[0]["_corrupt_record"] and eve[0]["failed_validations"] == [{"field": "age", "error": "Field cannot be null"}]
+    rows = spark.createDataFrame([(i, *s) for i, s in enumerate(specs)], "spec_id long, spec_name string, spec string")
+    got = {r["path"]: r["writers"] for r in overwrite_conflicts(rows).collect()}
+    assert got == {"/out/ko/deep/er": ["a/one", "a/one", "Ä/four"], "/mine/a": ["b/three", "Ä/four"]}
+    root = rows.unionByName(spark.createDataFrame([(9, *spec_with_sinks("z", ("all", ["/"])))], rows.schema))
+    assert {r["path"] for r in overwrite_conflicts(root).collect()} == {"/out/ko", "/out/ko/deep/er", "/out/ko2", "/Out/ko", "/mine", "/mine/a"}
+
+
+def test_conflicts_of_the_stored_specs_match_plain_python(spark, sf_dir):
+    current = {r["spec_id"] for r in latest_spec_versions(spark, sf_dir).collect()}
+    replaced = []
+    for row in dataflow_specs(spark, sf_dir).collect():
+        if row["spec_id"] in current and not spec_problems(row["spec"]):
+            for pos, flow in enumerate(json.loads(row["spec"])["dataflows"]):
+                paths = {"/" + "/".join(filter(None, p.split("/"))) for s in flow["sinks"] if s["format"] == "JSON" for p in s["paths"]}
+                replaced += [(path, row["spec_id"], pos, f"{row['spec_name']}/{flow['name']}") for path in paths]
+    want = {}
+    for path in {r[0] for r in replaced}:
+        hits = {r[1:] for r in replaced if path == r[0] or path.startswith(r[0].rstrip("/") + "/")}
+        if len(hits) > 1:
+            want[path] = sorted((h[2] for h in hits), key=str.encode)
+    assert {r["path"]: r["writers"] for r in spec_overwrite_conflicts(spark, sf_dir).collect()} == want and want
