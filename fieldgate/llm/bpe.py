@@ -2,19 +2,20 @@
 
 For every prefix of a word the last token of its encoding is unique: it is the
 one vocabulary token that ends there and fits the last token of what is left
-before it.  Two neighbouring tokens fit when no merge across their seam would
-have come before the merges that built them.  So one pass stores a last token
-per prefix, and following the tokens back from the end gives the encoding,
-without replaying merges.  Prefixes of many words are worked on together.
+before it.  A suffix automaton reads the word once and names, at every byte, the
+tokens that end there, longest first.  Two neighbouring tokens fit when no merge
+across their seam would have come before the merges that built them.  So one
+pass stores a last token per prefix, and following the tokens back from the end
+gives the encoding, without replaying merges.  Many words are worked on together.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,8 @@ from fieldgate.sources.tables import read_table
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NONE = np.int64(1) << 40
-_MEMO_SIZE = 250_000
+#: pieces and words remembered by one task, and the longest of them
+_MEMO_SIZE, _MEMO_LENGTH = 150_000, 64
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 _LONG_WORD = 256
 
@@ -56,6 +58,10 @@ class IntMap:
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * np.int64(0x1E3779B97F4A7C15)) >> np.int64(63 - self.bits)) & np.int64((1 << self.bits) - 1)
 
+    def items(self) -> dict[int, int]:
+        used = self.keys >= 0
+        return dict(zip(self.keys[used].tolist(), self.values[used].tolist(), strict=True))
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         slots = self._slots(keys)
         found, out = self.keys[slots], self.values[slots]
@@ -82,11 +88,42 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _automaton(tokens: list[bytes]) -> tuple[dict[int, int], list[int], list[int], list[int]]:
+    """Transitions (node, byte) -> node over the tokens' beginnings, where to go on when there is none,
+    the longest token that ends at each node, and the next shorter one that ends every token."""
+    steps: dict[int, int] = {}
+    ends, depths = [-1], [0]
+    for rank, token in enumerate(tokens):
+        node = 0
+        for depth, byte in enumerate(token, 1):
+            key = node << 8 | byte
+            if key not in steps:
+                steps[key] = len(ends)
+                ends.append(-1)
+                depths.append(depth)
+            node = steps[key]
+        ends[node] = rank
+    back, shorter = [0] * len(ends), [-1] * len(tokens)
+    for key, node in sorted(steps.items(), key=lambda step: depths[step[1]]):
+        above, byte = key >> 8, key & 255
+        if above:  # the longest other beginning that the text so far ends with
+            at = back[above]
+            while at and at << 8 | byte not in steps:
+                at = back[at]
+            back[node] = steps.get(at << 8 | byte, 0)
+        if ends[node] >= 0:
+            shorter[ends[node]] = ends[back[node]]
+        else:
+            ends[node] = ends[back[node]]
+    return steps, back, ends, shorter
+
+
 class BpeVocabulary:
     """Tokens in merge order with what the prefix pass needs: matches, merge ranks and splits.
 
     Inside this class a token is its rank: bytes come first, then merged
-    tokens in merge order.  `ids` gives the vocabulary's own numbers.
+    tokens in merge order.  `ids` gives the vocabulary's own numbers.  All
+    tables are arrays, about 20 MB, and are built once.
     """
 
     def __init__(self, spec: dict):
@@ -94,36 +131,54 @@ class BpeVocabulary:
         if model["type"] != "BPE" or (spec.get("pre_tokenizer") or {}).get("type") != "ByteLevel" or spec.get("normalizer"):
             raise ValueError("only byte-level BPE vocabularies without a normalizer are supported")
         ranks = {letter: b for letter, b in letters.items()}
-        self.left, self.right = list(range(256)), list(range(256))
+        left, right = list(range(256)), list(range(256))
         merged: dict[int, int] = {}
         names = [name for name, _ in sorted(letters.items(), key=lambda item: item[1])]
         for merge in model["merges"]:
             a, b = merge if isinstance(merge, list) else merge.split(" ")
             ranks[a + b] = len(names)
             merged[ranks[a] << 20 | ranks[b]] = len(names)
-            self.left.append(ranks[a])
-            self.right.append(ranks[b])
+            left.append(ranks[a])
+            right.append(ranks[b])
             names.append(a + b)
         self.ids = np.array([model["vocab"][n] for n in names], np.uint32)
-        self.tokens = [bytes(letters[c] for c in n) for n in names]
-        self.sizes = np.array([len(t) for t in self.tokens], np.int64)
+        tokens = [bytes(letters[c] for c in n) for n in names]
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.letters = b"".join(tokens)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.text_of = {int(i): t for i, t in zip(self.ids, self.tokens, strict=True)} | {i: s.encode() for s, i in self.special.items()}
-        self.merged, self.merged_map = merged, IntMap(merged, int(_NONE))
-        self.lefts, self.rights = np.array(self.left, np.int64), np.array(self.right, np.int64)
-        steps: dict[int, int] = {}  # the tokens spelled backwards, as a tree: (node, byte) -> node
-        ends = [-1]
-        for rank, token in enumerate(self.tokens):
-            node = 0
-            for byte in reversed(token):
-                key = node << 8 | byte
-                if key not in steps:
-                    steps[key] = len(ends)
-                    ends.append(-1)
-                node = steps[key]
-            ends[node] = rank
-        self.steps, self.ends = steps, ends
-        self.steps_map, self.ends_array = IntMap(steps, -1), np.array(ends, np.int64)
+        self.merged, self.lefts, self.rights = IntMap(merged, int(_NONE)), np.array(left, np.int64), np.array(right, np.int64)
+        steps, back, longest, shorter = _automaton(tokens)
+        self.steps, self.back = IntMap(steps, -1), np.array(back, np.int64)
+        self.longest, self.shorter = np.array(longest, np.int64), np.array(shorter, np.int64)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name not in ("plain", "text_of")}
+
+    @cached_property
+    def plain(self) -> tuple:
+        """The tables as plain Python values, for one long word at a time."""
+        arrays = (self.back, self.longest, self.shorter, self.sizes, self.lefts, self.rights)
+        return self.steps.items(), self.merged.items(), *(a.tolist() for a in arrays)
+
+    @cached_property
+    def text_of(self) -> dict[int, bytes]:
+        """The bytes that each id stands for."""
+        ends = np.cumsum(self.sizes).tolist()
+        spelled = {int(i): self.letters[end - size : end] for i, end, size in zip(self.ids, ends, self.sizes.tolist(), strict=True)}
+        return spelled | {i: s.encode() for s, i in self.special.items()}
+
+    def advance(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The automaton's nodes after one more byte each."""
+        after = self.steps.get(nodes << 8 | letters)
+        going = np.flatnonzero(after < 0)
+        while len(going):  # every byte is a token, so the first node has all transitions
+            nodes = self.back[nodes] if len(going) == len(nodes) else self.back[nodes[going]]
+            letters = letters if len(going) == len(letters) else letters[going]
+            found = self.steps.get(nodes << 8 | letters)
+            after[going] = found
+            left = found < 0
+            going, nodes, letters = going[left], nodes[left], letters[left]
+        return after
 
     def fit(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether each pair of neighbouring tokens stands in an encoding as it is.
@@ -136,7 +191,7 @@ class BpeVocabulary:
         rows, a, b = np.arange(len(first)), first, second
         before = np.full(len(first), _NONE)
         while len(rows):
-            bad = self.merged_map.get(a << 20 | b) < before
+            bad = self.merged.get(a << 20 | b) < before
             fits[rows[bad]] = False
             undo_left = a > b
             done = bad | ((a < 256) & (b < 256))
@@ -145,36 +200,36 @@ class BpeVocabulary:
             a, b = np.where(undo_left, self.rights[a], a), np.where(undo_left, b, self.lefts[b])
         return fits
 
-    def fits(self, a: int, b: int) -> bool:
-        """`fit` for one pair."""
-        before = int(_NONE)
-        while True:
-            if self.merged.get(a << 20 | b, before) < before:
-                return False
-            if a < 256 and b < 256:
-                return True
-            if a > b:
-                before, a = a, self.right[a]
-            else:
-                before, b = b + 1, self.left[b]
-
     def encode_long(self, word: bytes) -> bytes:
         """The ids of one word of any length, in memory proportional to it."""
-        last: list[int] = []
-        for end in range(len(word)):
-            node, at, found = 0, end, -1
-            while at >= 0 and (node := self.steps.get(node << 8 | word[at], -1)) >= 0:
-                token = self.ends[node]
-                if token >= 0 and (at == 0 or self.fits(last[at - 1], token)):
-                    found = token
-                    break
-                at -= 1
-            last.append(found)
+        steps, merged, back, longest, shorter, sizes, left, right = self.plain
+
+        def fits(a: int, b: int) -> bool:  # `fit` for one pair
+            before = int(_NONE)
+            while True:
+                if merged.get(a << 20 | b, before) < before:
+                    return False
+                if a < 256 and b < 256:
+                    return True
+                if a > b:
+                    before, a = a, right[a]
+                else:
+                    before, b = b + 1, left[b]
+
+        last = np.zeros(len(word), np.int32)
+        node = 0
+        for end, byte in enumerate(word):
+            while (after := steps.get(node << 8 | byte, -1)) < 0:
+                node = back[node]
+            node, token = after, longest[after]
+            while (at := end - sizes[token]) >= 0 and not fits(int(last[at]), token):
+                token = shorter[token]
+            last[end] = token
         out, end = [], len(word)
         while end:
-            out.append(self.ids[last[end - 1]])
-            end -= len(self.tokens[last[end - 1]])
-        return np.array(out[::-1], "<u4").tobytes()
+            out.append(int(last[end - 1]))
+            end -= sizes[out[-1]]
+        return self.ids[out[::-1]].astype("<u4").tobytes()
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit integers."""
@@ -189,26 +244,17 @@ class BpeVocabulary:
         width = int(sizes[0])
         text = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in order), np.uint8).reshape(len(order), width).T.astype(np.int64)
         last = np.full((width, len(order)), -1, np.int64)
+        nodes = np.zeros(len(order), np.int64)
         for end in range(width):
             n = int(np.searchsorted(-sizes, -end, side="left"))  # words longer than `end`
-            rows, node, found = np.arange(n), np.zeros(n, np.int64), []
-            for at in range(end, -1, -1):
-                node = self.steps_map.get(node << 8 | text[at, rows])
-                on = node >= 0
-                rows, node = rows[on], node[on]
-                if not len(rows):
-                    break
-                token = self.ends_array[node]
-                whole = token >= 0
-                if whole.any():
-                    found.append((at, rows[whole], token[whole]))
-            for at, rows, token in reversed(found):  # the longest match is usually the one
-                free = last[end, rows] < 0
-                rows, token = rows[free], token[free]
-                if at:
-                    good = self.fit(last[at - 1, rows], token)
-                    rows, token = rows[good], token[good]
-                last[end, rows] = token
+            nodes[:n] = self.advance(nodes[:n], text[end, :n])
+            rows, token = np.arange(n), self.longest[nodes[:n]]
+            while len(rows):  # the longest match is usually the one
+                at = end - self.sizes[token]
+                good = at < 0
+                good[~good] = self.fit(last[at[~good], rows[~good]], token[~good])
+                last[end, rows[good]] = token[good]
+                rows, token = rows[~good], self.shorter[token[~good]]
         rows, end, tokens, owners = np.arange(len(order)), sizes.copy(), [], []
         while len(rows):
             token = last[end[rows] - 1, rows]
@@ -227,24 +273,18 @@ class BpeVocabulary:
         return out
 
 
-def _forget(memo: dict[str, bytes], new: list[str]) -> None:
-    """Keep a memo within its bound: what came first stays, common pieces come early."""
-    for key in new[max(0, len(new) - max(0, len(memo) - _MEMO_SIZE)) :]:
-        del memo[key]
-
-
 class BpeCodec:
-    """Encodes and decodes whole texts; remembers the first pieces it met, within a bound."""
+    """Encodes and decodes whole texts; remembers the first short pieces it met, within a bound."""
 
     def __init__(self, vocabulary: BpeVocabulary):
         self.vocabulary = vocabulary
         self.words = regex.compile(WORD_PATTERN)
         self.known_words: dict[str, bytes] = {}
-        self.known_pieces: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}  # each with a space before it
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
-    def encode_all(self, texts: Iterable[str | None], unit: int = 1_000_000) -> Iterator[bytes]:
+    def encode_all(self, texts: Iterable[str | None], unit: int = 2_000_000) -> Iterator[bytes]:
         """`encode_texts` over many texts, about `unit` characters at a time (None: no ids)."""
         held: list[str] = []
         size = 0
@@ -260,36 +300,39 @@ class BpeCodec:
         """The ids of each text, as little-endian unsigned 32-bit integers.
 
         A lone space between two visible characters always starts a word, so
-        texts are cut there and each distinct piece is encoded once.
+        texts are cut there and each distinct piece is encoded once.  The
+        first piece of a text, or after a special token, has no space before it.
         """
-        plain: list[str] = []
-        shape: list[list[int | bytes]] = []  # per text: its plain parts by number, special tokens by id
-        for text in texts:
-            parts = self.special.split(text) if self.special is not None else [text]
-            shape.append([])
-            for i, part in enumerate(parts):
-                if i % 2:
-                    shape[-1].append(np.array([self.vocabulary.special[part]], "<u4").tobytes())
-                else:
-                    shape[-1].append(len(plain))
-                    plain.append(part)
-        # a cut leaves out its space; the first piece of a part has none before it, which "\0" marks
-        pieces = [_CUT.split("\0" + part) for part in plain]
-        new = list({p for found in pieces for p in found if p not in self.known_pieces})
-        self.known_pieces.update(zip(new, self._encode_pieces(new), strict=True))
-        done = [b"".join(map(self.known_pieces.__getitem__, found)) for found in pieces]
-        _forget(self.known_pieces, new)
-        return [done[s[0]] if len(s) == 1 else b"".join(done[x] if isinstance(x, int) else x for x in s) for s in shape]
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        split = [self.words.findall(p[1:] if p[:1] == "\0" else " " + p) for p in pieces]
-        new = list({w for words in split for w in words if w not in self.known_words})
+        parts = [self.special.split(text) if self.special is not None else [text] for text in texts]
+        cut = [[_CUT.split(part) for part in found[::2]] for found in parts]
+        firsts = [[pieces.pop(0) for pieces in found] for found in cut]
+        alone = list({p for found in firsts for p in found})
+        first = dict(zip(alone, self._encode(alone), strict=True))
+        known = self.known_pieces
+        new = list({p for found in cut for pieces in found for p in pieces if p not in known})
+        known.update(zip(new, self._encode([" " + p for p in new]), strict=True))
+        out = []
+        for found, starts, plain in zip(parts, firsts, cut, strict=True):
+            ids = []
+            for i, (start, pieces) in enumerate(zip(starts, plain, strict=True)):
+                ids.append(first[start])
+                ids += map(known.__getitem__, pieces)
+                if 2 * i + 1 < len(found):
+                    ids.append(np.array([self.vocabulary.special[found[2 * i + 1]]], "<u4").tobytes())
+            out.append(b"".join(ids))
+        _forget(known, new)
+        return out
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        split = [self.words.findall(p) for p in pieces]
+        known = self.known_words
+        new = list({w for words in split for w in words if w not in known})
         for at in range(0, len(new), 20_000):
             chunk = new[at : at + 20_000]
-            encoded = self.vocabulary.encode_words([w.encode("utf-8", "replace") for w in chunk])
-            self.known_words.update(zip(chunk, encoded, strict=True))
-        out = [b"".join(map(self.known_words.__getitem__, words)) for words in split]
-        _forget(self.known_words, new)
+            known.update(zip(chunk, self.vocabulary.encode_words([w.encode("utf-8", "replace") for w in chunk]), strict=True))
+        get = known.__getitem__
+        out = [get(words[0]) if len(words) == 1 else b"".join(map(get, words)) for words in split]
+        _forget(known, new)
         return out
 
     def decode(self, ids: bytes) -> str:
@@ -297,14 +340,14 @@ class BpeCodec:
         return b"".join(map(self.vocabulary.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-_codecs: dict[str, BpeCodec] = {}  # one per vocabulary and Python worker
-
-
-def _codec(spec: str) -> BpeCodec:
-    key = hashlib.sha256(spec.encode()).hexdigest()
-    if key not in _codecs:
-        _codecs[key] = BpeCodec(BpeVocabulary(json.loads(spec)))
-    return _codecs[key]
+def _forget(memo: dict[str, bytes], new: list[str]) -> None:
+    """Drop new entries that are long or beyond the bound: what came first stays, common pieces come early."""
+    room = _MEMO_SIZE - len(memo) + len(new)
+    for key in new:
+        if room > 0 and len(key) <= _MEMO_LENGTH:
+            room -= 1
+        else:
+            del memo[key]
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -313,30 +356,33 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json")
         return file.read()
 
 
-def with_token_ids(docs: DataFrame, vocabulary: str, out_col: str, text_col: str = "text") -> DataFrame:
-    """Add the token ids of every whole text as binary little-endian unsigned 32-bit integers.
+def with_tokens(docs: DataFrame, vocabulary: str, out_col: str, text_col: str = "text") -> DataFrame:
+    """Add a struct of every whole text's token `ids` and of the text they decode to (`decoded`).
 
-    A missing text has no ids (an empty value).  The vocabulary is a few MB
-    whatever the corpus, so every executor gets a copy.
+    Ids are binary little-endian unsigned 32-bit integers.  A missing text has
+    no ids (an empty value) and decodes to an empty one; a table without rows stays so.  Both
+    directions run in one function, so each task holds the vocabulary once,
+    and lets go of it at its end.
     """
-    held = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    held = docs.sparkSession.sparkContext.broadcast(BpeVocabulary(json.loads(vocabulary)))  # the same for every corpus
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(held.value)
+    @F.pandas_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = BpeCodec(held.value)
         for texts in batches:
-            yield pd.Series(list(codec.encode_all(texts)), dtype=object)
+            ids = list(codec.encode_all(texts))
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
 
     return docs.withColumn(out_col, encode(F.col(text_col)))
 
 
 def with_decoded_text(encoded: DataFrame, vocabulary: str, out_col: str, ids_col: str) -> DataFrame:
-    """Add the text that the ids of `ids_col` stand for; missing ids give an empty text."""
-    held = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    """Add the text that stored ids stand for; missing ids give an empty text."""
+    held = encoded.sparkSession.sparkContext.broadcast(BpeVocabulary(json.loads(vocabulary)))
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(held.value)
+        codec = BpeCodec(held.value)
         for ids in batches:
             yield pd.Series([codec.decode(i or b"") for i in ids], dtype=object)
 
@@ -345,13 +391,10 @@ def with_decoded_text(encoded: DataFrame, vocabulary: str, out_col: str, ids_col
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    vocabulary = read_vocabulary()
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    ids = with_token_ids(docs, vocabulary, "ids").drop("text")
-    both = with_decoded_text(ids, vocabulary, "decoded", "ids")
-    return both.select(
+    return with_tokens(docs, read_vocabulary(), "tokens").select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

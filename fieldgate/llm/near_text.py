@@ -32,7 +32,8 @@ GROUP_SHINGLES = 2_000_000
 _rng = np.random.default_rng(20260101)
 _BYTE = _rng.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PLACES = np.cumprod(np.full(4096, 0xD1342543DE82EF95, np.uint64), dtype=np.uint64)
+_PLACE = 0xD1342543DE82EF95
+_PLACES = np.cumprod(np.full(4096, _PLACE, np.uint64), dtype=np.uint64)
 _WORD = _rng.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = np.arange(BANDS * BAND_ROWS, dtype=np.uint32)[:, None]
 _BAND = _rng.integers(0, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,7 +58,9 @@ def shingle_set(text: str | None) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     inside = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(data)]])))
-    values = _BYTE[data] * _PLACES[inside & 4095]
+    longest = int((ends - starts).max()) + 1
+    places = _PLACES if longest < len(_PLACES) else np.cumprod(np.full(longest + 1, _PLACE, np.uint64), dtype=np.uint64)
+    values = _BYTE[data] * places[np.minimum(inside, longest)]  # white space counts 0 below
     values[blank] = 0
     words = _scatter(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
     n = len(words) - SHINGLE_WORDS + 1

@@ -13,7 +13,7 @@ import corpus_pipeline
 from fieldgate.llm import bpe, language, mixing, pages, personal, quality, urls
 from fieldgate.llm.tagger import Tagger
 
-ODD_TEXTS = ["", " ", "a" * 5000, "  two\n\n  gaps \t", "it's ½ x² 日本語 🙂🙂", "<|endoftext|>a<|endoftext|>", "====" * 90, " " * 300 + "x", "aaabaaab" * 40]
+ODD_TEXTS = ["", " ", "a" * 5000, "  two\n\n  gaps \t", "it's ½ x² 日本語 🙂🙂", "<|endoftext|>a<|endoftext|>", "====" * 90, " " * 300 + "x", "aaabaaab" * 40, "a \0b", "\0 \0\0 x", "ab" * 9000]
 
 
 def test_encoding_equals_the_tokenizers_library():
@@ -27,11 +27,31 @@ def test_encoding_equals_the_tokenizers_library():
         assert codec.decode(ids) == known.decode(expected, skip_special_tokens=False)
 
 
-def test_missing_and_empty_texts_have_no_ids(spark):
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, "hello there")], "id long, text string")
-    rows = bpe.with_decoded_text(bpe.with_token_ids(docs, bpe.read_vocabulary(), "ids"), bpe.read_vocabulary(), "back", "ids").orderBy("id").collect()
-    assert [(len(r["ids"]) > 0, r["back"]) for r in rows] == [(False, ""), (False, ""), (True, "hello there")]
-    assert bpe.with_token_ids(docs.limit(0), bpe.read_vocabulary(), "ids").count() == 0
+def test_every_character_is_encoded_like_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        codec = bpe.BpeCodec(bpe.BpeVocabulary(json.load(file)))
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [f"a {chr(c)}b{chr(c)} {chr(c)}" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    expected = [e.ids for e in known.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode_all(texts)] == expected
+
+
+def test_missing_empty_and_repeated_texts(spark):
+    rows = [(1, None), (2, ""), (3, "hello there"), (3, "hello there")]
+    docs = spark.createDataFrame([(*r, "kept") for r in rows], "id long, text string, ids string")
+    found = bpe.with_tokens(docs, bpe.read_vocabulary(), "found").select("id", "ids", "found.*").toDF("id", "own", "ids", "back")
+    stored = bpe.with_decoded_text(found, bpe.read_vocabulary(), "again", "ids").orderBy("id").collect()
+    assert [(r["own"], len(r["ids"]) > 0, r["back"], r["again"]) for r in stored] == [("kept", bool(t), t or "", t or "") for _, t in rows]
+    assert bpe.with_tokens(docs.limit(0), bpe.read_vocabulary(), "found").count() == 0
+
+
+def test_registered_digests_match_the_library(spark, sf_dir):
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = {r["doc_id"]: tuple(r)[1:] for r in bpe.token_digests(spark, sf_dir).collect()}
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()
+    for doc, encoded in zip(docs, known.encode_batch([d["text"] or "" for d in docs], add_special_tokens=False), strict=True):
+        ids, back = np.array(encoded.ids, "<u4").tobytes(), known.decode(encoded.ids, skip_special_tokens=False)
+        assert got[doc["doc_id"]] == (len(encoded.ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(back.encode()).hexdigest())
 
 
 def test_last_stage_decodes_what_it_encodes(spark):
@@ -63,7 +83,7 @@ def test_held_out_languages(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang").filter("lang IS NOT NULL")
     right = found.join(docs, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.95
-    assert language.trigram_profiles(["", None, "12 !?"]).any() == False  # noqa: E712
+    assert not language.trigram_profiles(["", None, "12 !?"]).any()
 
 
 def test_the_last_letter_counts():
