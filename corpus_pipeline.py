@@ -38,11 +38,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text (little-endian unsigned 32-bit integers), their number, and a digest of the text they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    encoded = bpe.with_token_ids(docs.select("doc_id", "source", "text"), vocabulary, "token_ids").drop("text")
-    decoded = bpe.with_decoded_text(encoded, vocabulary, "decoded", "token_ids")
-    digest = F.sha2(F.col("decoded").cast("binary"), 256)
-    return decoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn("decoded_sha256", digest).drop("decoded")
+    encoded = bpe.with_tokens(docs.select("doc_id", "source", "text"), bpe.read_vocabulary(), "tokens")
+    return encoded.select(
+        "doc_id",
+        "source",
+        F.col("tokens.ids").alias("token_ids"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
