@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgate.llm.frames import text_pieces
+from fieldgate.llm.frames import saved, text_pieces
 from fieldgate.sources.tables import read_table
 
 BUCKETS = 4096
@@ -115,7 +115,9 @@ class LanguageModel:
     languages: dict[str, Contest]
 
     def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Language and confidence per text; no letters give UNKNOWN and 0."""
+        """Language and confidence per text; no letters, or no language learnt, give UNKNOWN and 0."""
+        if not self.languages:
+            return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         profiles = trigram_profiles(texts)
         family, sure = self.families.decide(profiles)
         lang = np.full(len(texts), UNKNOWN, object)
@@ -133,12 +135,12 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """Fit both steps on about `per_language` texts of each language, chosen by hash.
 
     `order` is what the hash is taken of (the text by default).  Rows without
-    text or language are ignored; the sample's profiles are all that reaches
-    the driver.
+    text or language are ignored, and without any other row no language is
+    learnt; the sample's profiles are all that reaches the driver.
     """
     told = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = told.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col) if order is None else order).alias("h"))
-    counts = rows.groupBy("lang").count()
+    counts = saved(rows.groupBy("lang").count(), "language-counts")  # of known size, so no text is shuffled to meet it
     chance = (F.pmod("h", F.lit(1 << 30)) + 0.5) / float(1 << 30)
     sample = rows.join(counts, "lang").filter(chance * F.col("count") <= per_language).select("lang", "text")
 
@@ -150,7 +152,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     found = sample.mapInPandas(profile, "lang string, profile binary").toPandas().sort_values(["lang", "profile"])
     if found.empty:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel(Contest((), np.zeros((0, BUCKETS + 1), np.float32)), {})
     profiles = np.frombuffer(b"".join(found["profile"]), "<f4").reshape(len(found), BUCKETS)
     langs = found["lang"].to_numpy()
     families = np.array([family_of(x) for x in langs])

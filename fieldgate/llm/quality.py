@@ -102,11 +102,14 @@ def fit_grades(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, mi
     Buckets seen in fewer than `min_texts` rows, or whose rows reach every
     grade about as often as all rows do (within `least_lift` standard errors),
     keep weight 0, so the many words without a bearing on quality add no noise to long
-    texts.  Grades are 0 .. K-1 and at least two of them must occur.
+    texts.  Grades are 0 .. K-1.  If all ratings agree, every text gets that
+    grade; without ratings the scale is 0 and 1, and every text gets 1, so none is
+    turned down unjudged.
     """
     grades = np.asarray(grades, dtype=np.int64)
     if len(np.unique(grades)) < 2:
-        raise ValueError("ratings of at least two different grades are needed")
+        only = int(grades[0]) if len(grades) else 1
+        return GradeModel(np.zeros(BUCKETS), np.full(max(only, 1), -20.0 if only else 20.0))
     top = int(grades.max())
     row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(k) for k, _ in rows])
     key = np.concatenate([k for k, _ in rows]).astype(np.int32)

@@ -36,6 +36,12 @@ def five_word_sets(texts):
         yield {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} - {()}
 
 
+def test_long_words_that_swap_characters_differ():
+    for apart in (1, 4096, 65536):
+        words = ["a" * 70_000 + "x" + "a" * (apart - 1) + "y", "a" * 70_000 + "y" + "a" * (apart - 1) + "x"]
+        assert near_text.shingle_set(words[0]) != near_text.shingle_set(words[1])
+
+
 @pytest.mark.parametrize("block", [None, 500])
 def test_text_components_equal_brute_force(spark, monkeypatch, block):
     if block:  # groups beyond the limit meet block by block

@@ -78,6 +78,16 @@ def test_grades_separate_held_out_texts(spark):
     assert [r["doc_id"] for r in quality.select_graded(odd, model).collect()] == [3]
 
 
+def test_grades_and_languages_without_much_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    for ratings, want in (([], {1}), ([(1, 0)], set()), ([(1, 2)], {1})):
+        model = quality.train_grades(docs, spark.createDataFrame(ratings, "doc_id long, grade int"))
+        assert {r["doc_id"] for r in quality.select_graded(docs, model).collect()} == want
+        assert quality.select_graded(docs.limit(0), model).count() == 0
+    found = language.with_language(docs, language.train_languages(docs), "found").collect()
+    assert [tuple(r["found"]) for r in found] == [("und", 0.0)] * 2
+
+
 def test_held_out_languages(spark, sf_dir):
     found = language.document_languages(spark, sf_dir).filter("held_out")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang").filter("lang IS NOT NULL")
