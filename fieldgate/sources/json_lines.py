@@ -140,8 +140,8 @@ def parse_lines(lines: DataFrame, schema: StructType, keep_corrupt_column: bool
     """
     full = _with_corrupt(schema)
     cols = [c for c in lines.columns if c != "value"]
-    parsed = lines.filter(~blank()).select(*cols, "value", F.from_json("value", full, PARSE_OPTIONS).alias("_j"))
-    out = parsed.select(*cols, *object_fields(F.col("value"), F.col("_j"), full)).withColumn(
+    parsed = lines.filter(~blank()).select(*cols, "value", F.from_json("value", full, PARSE_OPTIONS).alias("_j"), is_json_object(F.col("value")).alias("_o"))
+    out = parsed.select(*cols, *object_fields(F.col("value"), F.col("_o"), F.col("_j"), full)).withColumn(
         "_corrupt", F.col(CORRUPT).isNotNull()
     )
     if not keep_corrupt_column:
@@ -149,14 +149,16 @@ def parse_lines(lines: DataFrame, schema: StructType, keep_corrupt_column: bool
     return out
 
 
-def object_fields(text, parsed, schema: StructType) -> list:
+def object_fields(text, is_object, parsed, schema: StructType) -> list:
     """The fields of a from_json result, all NULL unless the text is a JSON object.
 
+    `is_object` is a column of its own, from `is_json_object`, so that each text
+    is tested once and not for every field.
+
     The parser keeps what it read before an error and ignores what follows
     the first value, so a line keeps its fields only when it is exactly one
     well-formed object; any other line is flagged with its whole text.
     """
-    is_object = is_json_object(text)
     return [
         (F.when(is_object, parsed.getField(n)).otherwise(text) if n == CORRUPT else F.when(is_object, parsed.getField(n))).alias(n)
         for n in schema.fieldNames()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from fieldgate.functions.jsonshape import is_json_object
 from fieldgate.sources.json_lines import CORRUPT, PARSE_OPTIONS, object_fields
 
 # Declared payload of a person event message; legacy producers send `ts`
@@ -41,8 +42,8 @@ def decode_persons(messages: DataFrame) -> DataFrame:
     """Message coordinates plus decoded person fields, event_time and parsed."""
     text = payload_text(F.col("value"))
     parsed = F.from_json(text, PAYLOAD_SCHEMA, PARSE_OPTIONS)
-    staged = messages.select(*MESSAGE_KEY, "timestamp", text.alias("_t"), parsed.alias("_j"))
-    fields = F.struct(*object_fields(F.col("_t"), F.col("_j"), PAYLOAD_SCHEMA))
+    staged = messages.select(*MESSAGE_KEY, "timestamp", text.alias("_t"), parsed.alias("_j"), is_json_object(text).alias("_o"))
+    fields = F.struct(*object_fields(F.col("_t"), F.col("_o"), F.col("_j"), PAYLOAD_SCHEMA))
     out = staged.select(*MESSAGE_KEY, "timestamp", fields.alias("_p"), F.col("_j").isNull().alias("_null"))
     return out.select(
         *MESSAGE_KEY,
