@@ -249,7 +249,10 @@ def with_personal_spans(docs: DataFrame, tagger: Tagger, out_col: str, text_col:
 
     @F.pandas_udf(f"base {span}, spans {span}")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        told = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
+
+        def told(spans):
+            return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
+
         for texts in batches:
             found = [(told(base), told(spans)) for _, base, spans in _in_units(texts, held.value)]
             yield pd.DataFrame({"base": [f[0] for f in found], "spans": [f[1] for f in found]})
