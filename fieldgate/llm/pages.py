@@ -55,7 +55,8 @@ ENDED_BY = {
 SHORT, LONG = 70, 200
 LINKED, LINKED_IN_ARTICLE, FEW_STOPS, MANY_STOPS = 0.33, 0.67, 0.2, 0.3
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(>?)""", re.DOTALL)
+_PLAIN_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(>)", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -153,9 +154,18 @@ def has_furniture_name(attributes: str) -> bool:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """All blocks of text of a page, in order, with white space collapsed and references decoded."""
-    reader, at = _Reader(), 0
-    while token := _TOKEN.search(page, at):
+    """All blocks of text of a page, in order, with white space collapsed and references decoded.
+
+    Broken markup is read in one pass too.  A `<` that no `>` follows is text.
+    After a quote that is never closed, quotes hide no `>` any more; a comment
+    that is never closed takes the rest of the page.
+    """
+    reader, at, token_at = _Reader(), 0, _TOKEN
+    last = page.rfind(">") + 1
+    while token := token_at.search(page, at, last):
+        if token[2] and not token[4]:
+            token_at = _PLAIN_TOKEN
+            continue
         reader.text(page[at : token.start()])
         at = token.end()
         if token[2]:
@@ -166,7 +176,10 @@ def page_blocks(page: str) -> list[Block]:
                     at = end.end() if end else len(page)
             else:
                 reader.tag(bool(token[1]), name, token[3])
-    reader.text(page[at:])
+        elif token[0].startswith("<!--") and not token[0].endswith("-->"):
+            at = len(page)
+    comment = page.find("<!--", at)
+    reader.text(page[at : comment if comment >= 0 else len(page)])
     reader.close_block()
     return reader.blocks
 

@@ -71,11 +71,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, capitals, capitals.lower()), path
 
 
-def judge_urls(pages: DataFrame, rules: list[HostRule], vocabulary: UrlVocabulary | None = None, url_col: str = "url") -> DataFrame:
-    """Add `host`, `path`, the `rule` that decided (else NULL), `verdict` and the vocabulary `terms` found.
+def judge_urls(pages: DataFrame, rules: list[HostRule], out_col: str, vocabulary: UrlVocabulary | None = None, url_col: str = "url") -> DataFrame:
+    """Add a struct of `host`, `path`, the `rule` that decided (else NULL), `verdict` and the vocabulary `terms` found.
 
     The longest fitting rule decides; the vocabulary judges what no rule fits.
-    A missing address has no terms and is allowed.
+    A missing address has no terms and is allowed.  All other columns stay,
+    whatever their names, and a table without rows stays so.
     """
     words = vocabulary or UrlVocabulary()
 
@@ -87,17 +88,19 @@ def judge_urls(pages: DataFrame, rules: list[HostRule], vocabulary: UrlVocabular
             yield pd.DataFrame({"strict": [sorted(s) for s, _ in found], "soft": [sorted(s) for _, s in found]})
 
     host, path = host_and_path(F.col(url_col))
-    parted = pages.withColumns({"host": host, "path": path, "terms": find(F.col(url_col))})
+    parted = pages.withColumn(out_col, F.struct(host.alias("host"), path.alias("path"), find(F.col(url_col)).alias("terms")))
+    part = F.col(f"`{out_col}`")
     rule, ruled = F.lit(None).cast("string"), F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: (len(r.host) + len(r.path), len(r.host))):  # the longest is asked first
-        fits = ((F.col("host") == r.host) | F.col("host").endswith("." + r.host)) & F.col("path").startswith(r.path)
+        fits = ((part["host"] == r.host) | part["host"].endswith("." + r.host)) & part["path"].startswith(r.path)
         rule, ruled = F.when(fits, r.host + r.path).otherwise(rule), F.when(fits, r.verdict).otherwise(ruled)
-    bad = (F.size("terms.strict") > 0) | (F.size("terms.soft") >= words.soft_limit)
-    return parted.withColumns({"rule": rule, "verdict": F.coalesce(ruled, F.when(bad, "block").otherwise("allow"))})
+    bad = (F.size(part["terms"]["strict"]) > 0) | (F.size(part["terms"]["soft"]) >= words.soft_limit)
+    verdict = F.coalesce(ruled, F.when(bad, "block").otherwise("allow"))
+    return parted.withColumn(out_col, F.struct(part["host"].alias("host"), part["path"].alias("path"), rule.alias("rule"), verdict.alias("verdict"), part["terms"].alias("terms")))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict on every page's address, under one site's host rules."""
     rules = [HostRule("block", "net", "/"), HostRule("allow", "example.net", "/en/"), HostRule("block", "example.com", "/de/"), HostRule("allow", "org", "/fr/")]
-    judged = judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), rules)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "terms")
+    judged = judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), rules, "judged")
+    return judged.select("page_id", "judged.*")

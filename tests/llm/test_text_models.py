@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import time
 
 import numpy as np
 import pytest
@@ -162,12 +163,17 @@ def test_tagger_learns_and_windows_join():
 
 
 def test_urls(spark):
-    rows = ["https://a.NET/x", "https://a.example.net/en/1", "http://x.org/free-bets", "http://x.org/better-freedom", "http://casino.org/", "no address", None, "http://net?q"]
+    addresses = ["https://a.NET/x", "https://a.example.net/en/1", "http://x.org/free-bets", "http://x.org/better-freedom", "http://casino.org/", "no address", None, "http://net?q"]
     rules = [urls.HostRule("block", "net", "/"), urls.HostRule("allow", "example.net", "/en/")]
-    judged = urls.judge_urls(spark.createDataFrame([(i, u) for i, u in enumerate(rows)], "id int, url string"), rules).orderBy("id").collect()
+    table = spark.createDataFrame([(i, u, "mine", i) for i, u in enumerate(addresses)], "id int, url string, host string, verdict int")
+    found = urls.judge_urls(table, rules, "judged")
+    rows = found.orderBy("id").collect()
+    judged = [r["judged"] for r in rows]
     assert [r["verdict"] for r in judged] == ["block", "allow", "block", "allow", "block", "allow", "allow", "allow"]
     assert [r["rule"] for r in judged] == ["net/", "example.net/en/", None, None, None, None, None, None]
     assert (judged[0]["host"], judged[0]["path"], judged[7]["host"], judged[5]["host"]) == ("a.net", "/x", "net", "")
+    assert [(r["host"], r["verdict"]) for r in rows] == [("mine", i) for i in range(len(addresses))]  # the caller's own columns
+    assert urls.judge_urls(table.limit(0), rules, "judged").collect() == []
 
 
 def test_main_text():
@@ -179,6 +185,18 @@ def test_main_text():
     assert [pages.main_text(x) for x in (None, "", "<p>", "<script>x")] == ["", "", "", ""]
 
 
+def test_broken_markup_is_read_in_one_pass():
+    start = time.perf_counter()
+    for junk in ("<a ", "<!x ", "<a '\"", "</script ", '<a ">" '):
+        for end in ("", ">", "'>", '">'):
+            pages.main_text(junk * (300_000 // len(junk)) + end)
+    assert time.perf_counter() - start < 20
+    assert pages.main_text("<p>We met at noon, a <b and c") == "We met at noon, a <b and c"
+    assert pages.main_text('<p>We met <b title="x>at noon.</b></p>') == "We met at noon."
+    assert pages.main_text("<p>We met <b title='1 > 0'>at noon.</b><!-- > never closed") == "We met at noon."
+    assert pages.main_text("<p>We met at noon.<!-- never closed") == "We met at noon."
+
+
 def test_text_after_unclosed_furniture():
     running = "It was the best of all that we had seen on the way to the hills. " * 4
     for page in (
