@@ -79,3 +79,40 @@ class VersionedTable:
         merged = latest_per_key(current.unionByName(batch.select(*self.schema.fieldNames())), key, order)
         merged.write.mode("overwrite").parquet(self.path(version))
         return self.read(version)
+
+
+class LatestRows:
+    """The latest row per key, for many small upserts: a merged base and the changes since.
+
+    Upsert N writes only its own batch's latest rows, so its work grows with
+    the batch and not with the table.  After `merge_every` batches the changes
+    are merged into a new base.  Readers take the latest row per key over the
+    base and the changes after it.  An upsert that is run again replaces its
+    own change, which alters nothing where the base already holds it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], order: Sequence[str], merge_every: int = 50):
+        self.base = VersionedTable(spark, root.rstrip("/") + "/base", schema)
+        self.changes = VersionedTable(spark, root.rstrip("/") + "/changes", schema)
+        self.key, self.order, self.merge_every = list(key), list(order), merge_every
+
+    def _since(self, version: int) -> list[int]:
+        newest = self.changes.latest()  # only the newest batch can have broken off
+        return [v for v in self.changes.versions() if version < v <= newest]
+
+    def _latest(self, base: int, since: list[int]) -> DataFrame:
+        rows = self.base.read(base)
+        if since:
+            rows = rows.unionByName(rows.sparkSession.read.schema(self.changes.schema).parquet(*map(self.changes.path, since)))
+        return latest_per_key(rows, self.key, self.order)
+
+    def upsert(self, version: int, batch: DataFrame) -> None:
+        self.changes.write(version, latest_per_key(batch, self.key, self.order))
+        base = self.base.latest()
+        since = self._since(base)
+        if len(since) >= self.merge_every:
+            self.base.write(since[-1], self._latest(base, since))
+
+    def read(self) -> DataFrame:
+        base = self.base.latest()
+        return self._latest(base, self._since(base))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from fieldgate.functions.rules import ERROR_COLUMN, any_violation, compile_checks
 from fieldgate.functions.stamps import function_column
-from fieldgate.operators.upsert import VersionedTable
+from fieldgate.operators.upsert import LatestRows, VersionedTable
 from fieldgate.operators.validate import with_route
 from fieldgate.sinks.files import write_json
 from fieldgate.sinks.topics import TopicWriter, publish
@@ -147,10 +147,15 @@ CURRENT_SCHEMA = (
 CURRENT_ORDER = ["event_time", "timestamp", "topic", "partition", "offset"]
 
 
+def current_persons(spark: SparkSession, table_root: str) -> LatestRows:
+    """The table `current_person_stream` maintains; its `read` gives one row per person."""
+    return LatestRows(spark, table_root, StructType.fromDDL(CURRENT_SCHEMA), ["person_id"], CURRENT_ORDER)
+
+
 def current_person_stream(
     messages: DataFrame, rules, table_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Upsert the latest valid event of each person into a versioned table per micro-batch.
+    """Upsert the latest valid event of each person per micro-batch, into the table `current_persons` reads.
 
     The winner has the greatest event_time, then message timestamp, topic,
     partition and offset, so a late older event never replaces a newer one
@@ -161,9 +166,9 @@ def current_person_stream(
     valid = routed.filter(
         (F.col("route") == "ok") & F.col("person_id").isNotNull() & F.col("event_time").isNotNull()
     ).select("person_id", "event_time", "timestamp", "topic", "partition", "offset", "event_id", "office", "age")
-    table = VersionedTable(messages.sparkSession, table_root, StructType.fromDDL(CURRENT_SCHEMA))
+    table = current_persons(messages.sparkSession, table_root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id + 1, batch, ["person_id"], CURRENT_ORDER)
+        table.upsert(batch_id + 1, batch)
 
     return _start(valid, checkpoint, each_batch, trigger)

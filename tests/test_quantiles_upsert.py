@@ -1,11 +1,12 @@
 """Exact quantiles against a sort, and current-state merges in any order."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from fieldgate.operators.quantiles import exact_quantiles, rank_of
-from fieldgate.operators.upsert import VersionedTable, latest_per_key
+from fieldgate.operators.upsert import LatestRows, VersionedTable, latest_per_key
 
 
 def brute(values, q):
@@ -56,3 +57,20 @@ def test_latest_per_key_is_order_free_and_idempotent(spark, scratch):
     assert table.latest() == 4
     assert sorted(tuple(r) for r in table.read(4).collect()) == whole
     assert sorted(tuple(r) for r in table.read(3).collect()) == whole
+
+
+def test_small_upserts_keep_the_latest_rows(spark, scratch):
+    rows = [(i * i % 7, i * 5 % 13, i, f"v{i}") for i in range(60)]
+    df = spark.createDataFrame(rows, "k bigint, ts bigint, seq bigint, payload string")
+    table = LatestRows(spark, scratch + "/t", df.schema, ["k"], ORDER, merge_every=3)
+    assert table.read().collect() == []
+    for version in range(1, 9):
+        batch = df.filter(F.col("seq") % 8 == version - 1)
+        table.upsert(version, batch)
+        if version in (3, 5):  # run again after a failure, with and without a merge in between
+            table.upsert(version, batch)
+        seen = df.filter(F.col("seq") % 8 < version)
+        assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, latest_per_key(seen, ["k"], ORDER).collect()))
+    assert table.base.versions() == [3, 6]
+    os.makedirs(table.changes.path(9))  # a batch that broke off
+    assert table.read().count() == df.select("k").distinct().count()
