@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldgate.functions.stamps import utc_date
 from fieldgate.jobs.records import INTAKE_RULES, person_records
 from fieldgate.jobs.topic import person_topic
 from fieldgate.operators.timeline import MOST_ROWS, SLICE, carry_over, slices_after, slices_before, time_slices
@@ -69,3 +70,26 @@ def person_office_history(spark: SparkSession, root: str) -> DataFrame:
     sent = decode_persons(person_topic(spark, root)).withColumnsRenamed({"event_time": "event_ts", "timestamp": "received"})
     columns = ["event_id", "person_id", "office", "age", "event_ts", "received"]
     return office_intervals(kept(office_events(landed.select(*columns), sent.select(*columns)), "office-events"))
+
+
+def office_headcounts(intervals: DataFrame) -> DataFrame:
+    """(office, day, joined, departed, headcount) for every day on which an office's people changed.
+
+    A person counts where they belong at the end of a UTC day, so an interval
+    covers the days from its start up to the day before its end, and offices
+    held only within a day cancel out.  Persons are reduced to changes per
+    office and day before anything is sorted.
+    """
+    days = intervals.select("person_id", "office", utc_date(F.col("valid_from")).alias("first"), utc_date(F.col("valid_to")).alias("end"))
+    moves = days.filter("end IS NULL OR first < end").select(
+        "person_id", "office", F.inline(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("move")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("move"))))
+    )
+    net = moves.filter("day IS NOT NULL").groupBy("person_id", "office", "day").agg(F.sum("move").alias("move"))
+    daily = net.filter("move <> 0").groupBy("office", "day").agg(F.count_if(F.col("move") > 0).alias("joined"), F.count_if(F.col("move") < 0).alias("departed"))
+    so_far = Window.partitionBy("office").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("headcount", F.sum(F.col("joined") - F.col("departed")).over(so_far))
+
+
+def office_headcount_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount of each office at the end of every day on which people joined or left it."""
+    return office_headcounts(person_office_history(spark, root))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgate.functions.jsontext import row_to_json
-from fieldgate.session import path_exists
+from fieldgate.session import kept, path_exists
 
 
 def message_frame(df: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -80,3 +80,35 @@ class FolderTopicLog:
 
 def publish(df: DataFrame, topics: Sequence[str], writer: TopicWriter) -> None:
     writer.write(message_frame(df, topics))
+
+
+#: messages equal to one another are sent in portions of this many
+PORTION = 10_000
+
+
+def missing_messages(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """(value) of every wanted message that `held` lacks, as often as it lacks it.
+
+    Both have a `value` column with JSON messages.  The run's time stamp `dt`,
+    which is always their last field, is no part of the comparison.  Messages
+    are counted by digest, in one shuffle and combined before it; what is sent
+    again in great numbers is spread over all tasks.
+    """
+    digest = F.sha2(F.regexp_replace("value", r',?"dt":"[^"]*"\}$', "}"), 256).alias("digest")
+    both = wanted.select(digest, "value", F.lit(1).alias("n")).unionByName(held.select(digest, F.lit(None).cast("string").alias("value"), F.lit(-1).alias("n")))
+    counted = kept(both.groupBy("digest").agg(F.max("value").alias("value"), F.sum("n").alias("n")).filter("n > 0").drop("digest"), "missing-messages")
+    few, many = counted.filter(F.col("n") <= PORTION), counted.filter(F.col("n") > PORTION)
+    portions = many.select("value", "n", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(PORTION))).alias("sent")).repartition("value", "sent")
+    parts = few.unionByName(portions.select("value", F.least(F.lit(PORTION), F.col("n") - F.col("sent")).alias("n")))
+    return parts.select("value", F.explode(F.sequence(F.lit(1), F.col("n")))).select("value")
+
+
+def publish_missing(df: DataFrame, topic: str, writer: TopicWriter, held: DataFrame) -> DataFrame:
+    """Finish a publish that broke off: send only what the topic does not hold yet; the (topic, value) sent.
+
+    `held` are the topic's messages so far, such as `kafka_batch(...)` or
+    `FolderTopicLog.read` gives.  Running it again sends nothing.
+    """
+    sent = missing_messages(message_frame(df, [topic]), held).select(F.lit(topic).alias("topic"), "value")
+    writer.write(sent)
+    return sent

@@ -5,9 +5,10 @@ import os
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldgate.functions.jsontext import row_to_json
-from fieldgate.sinks import FolderTopicLog, OverlappingPaths, check_no_overlap, message_frame, publish, read_json_folder, write_json, write_json_copies
+from fieldgate.sinks import FolderTopicLog, OverlappingPaths, check_no_overlap, message_frame, publish, read_json_folder, write_json, write_json_copies, topics
 
 SCHEMA = "id bigint, name string, age bigint, ts timestamp, tags array<string>, addr struct<city:string,zip:string>, x double"
 # made-up rows for the test
@@ -107,3 +108,24 @@ def test_kafka_writer_sends_topic_column_and_value_only():
     assert ("option", ("kafka.bootstrap.servers", "broker:9092"), {}) in frame.calls
     assert ("options", (), {"acks": "all"}) in frame.calls
     assert not any(c[0] == "option" and c[1][0] == "topic" for c in frame.calls)
+
+
+def test_a_broken_publish_is_finished_and_not_repeated(spark, scratch, monkeypatch):
+    # made-up records: one repeated often, one whose text looks like a time stamp field
+    rows = [(1, "a")] * 25 + [(2, 'x","dt":"y"}'), (2, 'x","dt":"y"}'), (3, None), (4, "")]
+    records = spark.createDataFrame(rows, "event_id long, name string")
+    monkeypatch.setattr(topics, "PORTION", 4)
+    log = topics.FolderTopicLog(scratch + "/topics")
+
+    def stamped(df, day):
+        return df.withColumn("dt", F.lit(f"2026-03-{day}T00:00:00.000Z"))
+
+    topics.publish(stamped(records.filter("event_id < 4").distinct(), 30), ["person"], log)
+    run = lambda day: [json.loads(r["value"]) for r in topics.publish_missing(stamped(records, day), "person", log, log.read(spark, "person")).collect()]
+    sent = run(31)
+    assert sorted(m["event_id"] for m in sent) == [1] * 24 + [2, 4] and {m["dt"][:10] for m in sent} == {"2026-03-31"}
+    assert run(29) == []
+    held = sorted(json.loads(r["value"])["event_id"] for r in log.read(spark).collect())
+    assert held == sorted(e for e, _ in rows)
+    empty = topics.publish_missing(stamped(records, 31), "person", topics.FolderTopicLog(scratch + "/other"), log.read(spark).limit(0))
+    assert empty.count() == len(rows)

@@ -2,6 +2,8 @@
 
 import json
 import os
+from collections import Counter
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -170,3 +172,43 @@ def test_spec_check_verdicts(spark, sf_dir):
     for spec_id, (ok, problems) in got.items():
         assert ok == (names[spec_id] in RUNNABLE_SPECS), (names[spec_id], problems)
         assert ok == (not problems)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_records_are_judged_by_the_rules_in_force(spark, data_dir, which):
+    root = os.path.join(data_dir, which)
+    usable = {r["spec_id"] for r in S.spec_check(spark, root).collect() if r["ok"]}
+    specs = [r for r in _rows(root, "dataflow_specs", "submitted_ts, version, spec_id, spec, spec_name") if r[4] == "intake-basic" and r[2] in usable]
+    want = []
+    for event, office, age, arrived in _rows(root, "person_records", "event_id, office, age, ingest_ts"):
+        spec = max((s for s in specs if s[0] <= arrived), default=None)
+        broken = []
+        for step in json.loads(spec[3])["dataflows"][0]["transformations"][:1] if spec else []:
+            for entry in step["params"]["validations"]:
+                value = {"office": office, "age": age}[entry["field"]]
+                if "notEmpty" in entry["validations"] and value == "":
+                    broken.append((entry["field"], "Field cannot be empty"))
+                if "notNull" in entry["validations"] and value is None:
+                    broken.append((entry["field"], "Field cannot be null"))
+        want.append((event, spec and spec[2], spec and ("ko" if broken else "ok"), tuple(broken)))
+    got = [(r[0], r[1], r[2], tuple(map(tuple, r[3]))) for r in G.validate_rules_in_force(spark, root).collect()]
+    assert Counter(got) == Counter(want)
+    assert len({r[1] for r in got}) > 1
+
+
+def test_a_new_version_changes_no_earlier_decision(spark):
+    # made-up spec versions; two were submitted at the same time
+    def version(day, number, spec_id, *entries):
+        steps = [{"name": "c", "type": "validate_fields", "params": {"input": "p", "validations": [{"field": f, "validations": r} for f, r in entries]}}]
+        return {"submitted_ts": datetime(2026, 1, day), "version": number, "spec_id": spec_id, "spec": json.dumps({"dataflows": [{"transformations": steps if entries else None}]})}
+    records = spark.createDataFrame([(n, None, datetime(2026, 1, n)) for n in range(1, 9)], "event_id long, age long, ingest_ts timestamp")
+    versions = [version(3, 1, 10, ("age", ["notNull"])), version(5, 3, 11), version(5, 2, 12, ("age", ["notNull"]))]
+
+    def judged(some):
+        return {r["event_id"]: (r["spec_id"], r["route"], len(r["failed_validations"])) for r in G.judge_by_rules_in_force(records, some).collect()}
+
+    before = judged(versions)
+    assert [before[n] for n in (2, 3, 4, 5, 8)] == [(None, None, 0), (10, "ko", 1), (10, "ko", 1), (11, "ok", 0), (11, "ok", 0)]
+    after = judged([*versions, version(7, 4, 13, ("Age", ["notNull", "notEmpty"]))])
+    assert all(after[n] == before[n] for n in range(1, 7)) and after[7] == (13, "ko", 1)
+    assert set(judged([]).values()) == {(None, None, 0)}

@@ -127,3 +127,42 @@ def test_sliced_histories_are_the_same_and_repeats_change_nothing(spark):
     for events_, most in ((once, 10**9), (once, 10), (history.office_events(source, source.limit(300)), 10)):
         assert sorted((tuple(r) for r in history.office_intervals(events_, most).collect()), key=repr) == want
     assert history.office_intervals(once.limit(0)).collect() == []
+
+
+def headcounts_by_hand(intervals):
+    """(office, day, joined, departed, headcount) from where every person is at the end of each day."""
+    at_end = defaultdict(set)
+    last = max(max(i[2], i[3] or i[2]) for i in intervals).date() + timedelta(days=1)
+    for person, office, start, end, _ in intervals:
+        day = start.date()
+        while day < (end.date() if end else last):
+            at_end[office, day].add(person)
+            day += timedelta(days=1)
+    out = []
+    for office in {o for o, _ in at_end}:
+        before, day = set(), min(i[2] for i in intervals).date()
+        while day < last:
+            now = at_end.get((office, day), set())
+            if now != before:
+                out.append((office, day, len(now - before), len(before - now), len(now)))
+            before, day = now, day + timedelta(days=1)
+    return sorted(out)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_headcounts_match_plain_python(spark, data_dir, which):
+    root = os.path.join(data_dir, which)
+    intervals = history.person_office_history(spark, root)
+    want = headcounts_by_hand([tuple(r) for r in intervals.collect()])
+    got = sorted(tuple(r) for r in history.office_headcounts(intervals).collect())
+    assert got == want and len(got) > 50
+    assert sum({o: n for o, _, _, _, n in got}.values()) == intervals.select("person_id").distinct().count()
+
+
+def test_offices_held_within_a_day_do_not_count(spark):
+    def at(day, hour):
+        return START + timedelta(days=day, hours=hour)
+    rows = [(1, "OSL", at(0, 5), at(1, 8), 1), (1, "RIO", at(1, 8), at(1, 9), 1), (1, "OSL", at(1, 9), at(2, 0), 1), (1, "LIM", at(2, 0), None, 1)]
+    got = history.office_headcounts(spark.createDataFrame(rows, "person_id long, office string, valid_from timestamp, valid_to timestamp, events long"))
+    days = [(START + timedelta(days=n)).date() for n in range(3)]
+    assert sorted(tuple(r) for r in got.collect()) == [("LIM", days[2], 1, 0, 1), ("OSL", days[0], 1, 0, 1), ("OSL", days[2], 0, 1, 0)]
