@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldgate.session import new_workspace
 
@@ -22,6 +23,20 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """At most `rows` rows, those with the lowest hash of a column, so reruns agree.
+
+    Ordering alone would send up to `rows` rows of every partition into one
+    task.  The rows are counted first, and only about eight times as many as
+    wanted are ordered, however large the table is.  Fewer than `rows` can
+    come back where copies of a few values make up most of the table.
+    """
+    total = df.count()
+    if total > 8 * rows:
+        df = df.filter(F.xxhash64(column) < 2**67 * rows // total - 2**63)  # hashes start at -2**63
+    return df.orderBy(F.xxhash64(column), column).limit(rows)
+
+
 def fresh_name(df: DataFrame, label: str) -> str:
     """A column name that `df` does not use, whatever its columns are called."""
     name = f"_{label}"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgate.llm.components import connected
-from fieldgate.llm.frames import saved
+from fieldgate.llm.frames import hashed_sample, saved
 from fieldgate.llm.vectors import one_vector_per_id
 from fieldgate.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def similar_vectors(df: DataFrame, least: float = 0.93, id_col: str = "vec_id",
     sizes = vectors.groupBy("label", F.size("vector").alias("size")).count()
     largest = sizes.orderBy(F.col("count").desc(), "size").first()
     dimension, cells = (largest["size"], min(MOST_CELLS, -(-largest["count"] // CELL_VECTORS))) if largest else (1, 1)
-    sample = vectors.filter(F.size("vector") == dimension).orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select("vector").toPandas()["vector"]
+    sample = hashed_sample(vectors.filter(F.size("vector") == dimension), "id", SAMPLE_VECTORS).select("vector").toPandas()["vector"]
     centres = spherical_kmeans(np.stack(sample.to_numpy()).astype(np.float64), cells) if len(sample) else np.ones((1, dimension))
     held = df.sparkSession.sparkContext.broadcast(centres)  # at most MOST_CELLS centres
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgate.llm.frames import hashed_sample
 from fieldgate.llm.tagger import Tagger, char_classes
 from fieldgate.sources.tables import read_table
 
@@ -221,7 +222,7 @@ def train_tagger(docs: DataFrame, text_col: str = "text", carriers: int = 500) -
     so nothing unlabelled is learnt as harmless.
     """
     plain = docs.select(F.substring(F.col(text_col), 1, 400).alias("piece")).filter(~F.col("piece").rlike("[0-9@+]") & (F.length("piece") > 60))
-    pieces = [r[0] for r in plain.orderBy(F.xxhash64("piece"), "piece").limit(carriers).collect()]
+    pieces = [r[0] for r in hashed_sample(plain, "piece", carriers).collect()]
     tagger = Tagger.untrained(len(KINDS) + 1)
     tagger.train(*training_windows(pieces))
     return tagger

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fieldgate.llm import near_text, near_vectors, neighbours
 from fieldgate.llm.components import connected
+from fieldgate.llm.frames import hashed_sample
 
 
 def roots(n, links):
@@ -124,3 +125,11 @@ def test_pairs_at_the_wanted_similarity_share_a_band(percent, own):
         a, b = (near_text.band_keys(np.concatenate([both, half]), n_rows) for half in (rest[:own], rest[own:]))
         missed += not (a == b).any()
     assert missed <= 1
+
+
+def test_samples_are_the_lowest_hashes_of_the_whole_table(spark):
+    table = spark.range(5000).withColumn("hash", F.xxhash64("id"))
+    lowest = [r["id"] for r in table.orderBy("hash").limit(40).collect()]
+    assert [r["id"] for r in hashed_sample(table, "id", 40).collect()] == lowest
+    assert hashed_sample(table, "id", 9000).count() == 5000
+    assert hashed_sample(table.limit(0), "id", 5).collect() == []
