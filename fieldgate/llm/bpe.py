@@ -33,6 +33,8 @@ _NONE = np.int64(1) << 40
 _MEMO_SIZE, _MEMO_LENGTH = 150_000, 64
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 _LONG_WORD = 256
+#: bytes of the words worked on together, each counted as long as the longest
+_CHUNK = 500_000
 
 
 class IntMap:
@@ -286,15 +288,8 @@ class BpeCodec:
 
     def encode_all(self, texts: Iterable[str | None], unit: int = 2_000_000) -> Iterator[bytes]:
         """`encode_texts` over many texts, about `unit` characters at a time (None: no ids)."""
-        held: list[str] = []
-        size = 0
-        for text in texts:
-            held.append(text or "")
-            size += len(held[-1])
-            if size >= unit:
-                yield from self.encode_texts(held)
-                held, size = [], 0
-        yield from self.encode_texts(held)
+        for some in _units(texts, unit):
+            yield from self.encode_texts(some)
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers.
@@ -326,10 +321,12 @@ class BpeCodec:
     def _encode(self, pieces: list[str]) -> list[bytes]:
         split = [self.words.findall(p) for p in pieces]
         known = self.known_words
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), 20_000):
-            chunk = new[at : at + 20_000]
+        new = sorted({w for words in split for w in words if w not in known}, key=len, reverse=True)
+        at = 0
+        while at < len(new):
+            chunk = new[at : at + max(1, _CHUNK // min(len(new[at]), _LONG_WORD))]
             known.update(zip(chunk, self.vocabulary.encode_words([w.encode("utf-8", "replace") for w in chunk]), strict=True))
+            at += len(chunk)
         get = known.__getitem__
         out = [get(words[0]) if len(words) == 1 else b"".join(map(get, words)) for words in split]
         _forget(known, new)
@@ -340,6 +337,20 @@ class BpeCodec:
         return b"".join(map(self.vocabulary.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+def _units(texts: Iterable[str | None], size: int) -> Iterator[list[str]]:
+    """The texts in lists of about `size` characters (None: an empty text); one empty list if there are none."""
+    held: list[str] = []
+    total, given = 0, False
+    for text in texts:
+        held.append(text or "")
+        total += len(held[-1])
+        if total >= size:
+            yield held
+            held, total, given = [], 0, True
+    if held or not given:
+        yield held
+
+
 def _forget(memo: dict[str, bytes], new: list[str]) -> None:
     """Drop new entries that are long or beyond the bound: what came first stays, common pieces come early."""
     room = _MEMO_SIZE - len(memo) + len(new)
@@ -362,7 +373,8 @@ def with_tokens(docs: DataFrame, vocabulary: str, out_col: str, text_col: str =
     Ids are binary little-endian unsigned 32-bit integers.  A missing text has
     no ids (an empty value) and decodes to an empty one; a table without rows stays so.  Both
     directions run in one function, so each task holds the vocabulary once,
-    and lets go of it at its end.
+    and lets go of it at its end.  Results go back to Spark a few texts at a
+    time, not a whole batch at once.
     """
     held = docs.sparkSession.sparkContext.broadcast(BpeVocabulary(json.loads(vocabulary)))  # the same for every corpus
 
@@ -370,8 +382,9 @@ def with_tokens(docs: DataFrame, vocabulary: str, out_col: str, text_col: str =
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = BpeCodec(held.value)
         for texts in batches:
-            ids = list(codec.encode_all(texts))
-            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+            for some in _units(texts, 2_000_000):
+                ids = codec.encode_texts(some)
+                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
 
     return docs.withColumn(out_col, encode(F.col(text_col)))
 

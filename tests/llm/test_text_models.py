@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -37,6 +38,18 @@ def test_every_character_is_encoded_like_the_library():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode_all(texts)] == expected
 
 
+def test_one_long_word_does_not_take_its_length_for_every_other_word():
+    codec = bpe.BpeCodec(bpe.BpeVocabulary(json.loads(bpe.read_vocabulary())))
+    text = " ".join([*(f"{i:05d}" for i in range(19_000)), "xy" * 125])
+    tracemalloc.start()
+    try:
+        ids = codec.encode_texts([text])[0]
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+    assert codec.decode(ids) == text
+
+
 def test_missing_empty_and_repeated_texts(spark):
     rows = [(1, None), (2, ""), (3, "hello there"), (3, "hello there")]
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "id long, text string, ids string")
