@@ -326,7 +326,7 @@ def audit_sources(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     used = counts.groupBy("lang", "source").agg(F.sum("n").alias("used"))
     sized = texts.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(vocabulary, "lang", "left")
     number = F.coalesce("used", F.lit(0)) + SMOOTHING * F.coalesce("terms", F.lit(0))
-    groups = saved(sized.select("lang", "source", number.alias("total"), F.coalesce("used", F.lit(0)).alias("used"), "terms"), "source-sizes")
+    groups = saved(sized.select("lang", "source", number.alias("total"), F.coalesce("used", F.lit(0)).alias("used"), "terms"), "group-sizes")
 
     whole = groups.groupBy("lang").agg((F.sum("used") + SMOOTHING * F.max("terms")).alias("lang_total"))
     terms = counts.groupBy("slot").agg(F.sum("n").alias("lang_n"))
