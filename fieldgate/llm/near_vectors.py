@@ -1,8 +1,11 @@
-"""Near-duplicate embeddings: spherical k-means cells and blocked cosine products.
-
-Vectors go to the cell of their nearest centre.  A vector close to the border
-of another cell visits that one too, so every pair at or above the wanted
-cosine meets in some cell; there all products are computed block by block.
+"""Near-duplicate embeddings: exact links by cosine, block against block.
+
+Each task holds one block of vectors, sorted into cells around centres, and
+reads the blocks it has to meet in small batches.  Angles obey the triangle
+inequality: a vector can only link with members of a cell if it is not much
+further from the centre than they are.  What is left goes through products of
+a few leading coordinates, which are never below the cosine, and only pairs
+that pass those are measured in double precision.  So no link is lost.
 Of each group of linked vectors the one with the smallest id is kept.
 """
 
@@ -11,76 +14,162 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgate.llm.components import connected
-from fieldgate.llm.frames import hashed_sample, saved
+from fieldgate.llm.frames import saved
 from fieldgate.llm.vectors import one_vector_per_id
 from fieldgate.sources.tables import read_table
 
-#: vectors a cell should hold, the most cells, and the vectors the centres are fitted on
-CELL_VECTORS, MOST_CELLS, SAMPLE_VECTORS = 4_096, 1_024, 20_000
-#: vectors of one cell that meet in one task: two blocks of this size at most
-BLOCK_VECTORS = 4_096
-
-
-def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 12) -> np.ndarray:
-    """Unit centres that gather unit vectors by cosine; empty cells are dropped."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    centres = unit[np.random.default_rng(3).choice(len(unit), min(cells, len(unit)), replace=False)]
-    for _ in range(rounds):
-        home = (unit @ centres.T).argmax(axis=1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, home, unit)
-        norms = np.linalg.norm(sums, axis=1)
-        centres = sums[norms > 1e-12] / norms[norms > 1e-12, None]
-    return np.unique(centres.round(12), axis=0)
-
-
-def cells_of(vectors: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Home cell of each vector, and a table of all cells it must visit (its home included).
-
-    A vector at cosine `least` or more to some member of a cell lies within
-    that angle of the plane between the two centres.
+#: vectors a cell should hold, and how many of them are compared at once
+CELL_VECTORS, RING_VECTORS = 256, 128
+#: most vectors and most components that a task holds; it reads the others in batches
+BLOCK_VECTORS, BLOCK_VALUES = 300_000, 19_200_000
+#: leading coordinates in the first comparison, and the room left for single precision
+LEADING, SLACK = 32, 1e-4
+#: rows of the own block compared in one go, and links that wait before groups are joined
+BATCH_VECTORS, WAITING_LINKS = 10_000, 1_000_000
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """The rows at length 1, in double precision; rows whose length is 0 or infinite become 0."""
+    rows = vectors.astype(np.float64)
+    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+    return np.divide(rows, norms, out=np.zeros_like(rows), where=norms > 0)
+
+
+def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`group` (the first member of each row's group) after the groups of rows `a` and `b` are joined."""
+    while (apart := group[a] != group[b]).any():
+        a, b = group[a[apart]], group[b[apart]]
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := group[group], group):
+            group = further
+    return group
+
+
+class Block:
+    """Vectors held in cells, with the links found so far and the groups these make."""
+
+    def __init__(self, vectors: np.ndarray, least: float, cell_vectors: int):
+        self.least, n = least, len(vectors)
+        pieces = [slice(at, at + BATCH_VECTORS) for at in range(0, n, BATCH_VECTORS)]
+        spread = sum(unit.T @ unit for unit in (unit_rows(vectors[p]) for p in pieces))
+        self.axes = np.linalg.eigh(spread)[1][:, ::-1][:, :LEADING]
+        centres = unit_rows(vectors[np.random.default_rng(3).choice(n, -(-n // cell_vectors), replace=False)]).astype(np.float32)
+        for last in (False, False, True):
+            home, score, sums = np.empty(n, np.int64), np.empty(n, np.float32), np.zeros(centres.shape)
+            for p in pieces:
+                unit = unit_rows(vectors[p]).astype(np.float32)
+                for at in range(0, len(unit), 1000):
+                    scores = unit[at : at + 1000] @ centres.T
+                    rows = slice(p.start + at, p.start + at + len(scores))
+                    home[rows] = scores.argmax(axis=1)
+                    score[rows] = scores.max(axis=1)
+                if not last:
+                    np.add.at(sums, home[p], unit)
+            if not last:
+                centres = unit_rows(sums).astype(np.float32)
+        self.centres = centres
+        self.order = np.lexsort((-score, home))
+        home, score = home[self.order], score[self.order]
+        place = np.arange(n) - np.searchsorted(home, home)
+        self.starts = np.flatnonzero(place % RING_VECTORS == 0)
+        self.ends = np.append(self.starts[1:], n)
+        self.cells = home[self.starts]
+        widest = np.arccos(np.clip(score[self.ends - 1] - SLACK, -1, 1)) + np.arccos(least)
+        self.needed = np.where(widest < np.pi, np.cos(np.minimum(widest, np.pi)) - SLACK, -np.inf)
+        self.vectors = vectors[self.order]
+        self.leading = np.concatenate([self.lead(unit_rows(self.vectors[p])) for p in pieces])
+        self.links, self.group = np.zeros(n, np.int64), np.arange(n)
+
+    def lead(self, unit: np.ndarray) -> np.ndarray:
+        """Leading coordinates and the length of the rest: products of these are never below the cosine."""
+        first = unit @ self.axes
+        rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", first, first), 0))
+        return np.column_stack([first, rest]).astype(np.float32)
+
+    def confirmed(self, start: int, vectors: np.ndarray, near: np.ndarray, passed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Held rows and rows of `vectors` that truly link, of the pairs that passed the first comparison."""
+        held, met = np.divmod(np.flatnonzero(passed), len(near))
+        if len(held) < len(near):
+            a, b = unit_rows(self.vectors[start + held]), unit_rows(vectors[near[met]])
+            true = np.einsum("ij,ij->i", a, b) >= self.least
+            return start + held[true], near[met[true]]
+        a, b = unit_rows(self.vectors[start : start + len(passed)]), unit_rows(vectors[near])
+        held, met = np.divmod(np.flatnonzero(a @ b.T >= self.least), len(near))
+        return start + held, near[met]
+
+    def meet(self, vectors: np.ndarray, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Links of each vector with held ones, and a held row it links with (-1: none).
+
+        `own` is the place of the first vector if they are held ones themselves;
+        each then meets only those behind it, and both get the link.
+        """
+        unit = unit_rows(vectors)
+        leading, single = self.lead(unit), unit.astype(np.float32)
+        links, partner = np.zeros(len(vectors), np.int64), np.full(len(vectors), -1)
+        waiting, size = [], 0
+        ring = 0 if own is None else int(np.searchsorted(self.ends, own, "right"))
+        while ring < len(self.starts):
+            first = self.cells[ring]
+            scores = self.centres[first : first + 256] @ single.T
+            while ring < len(self.starts) and self.cells[ring] < first + 256:
+                start, end = self.starts[ring], self.ends[ring]
+                near = np.flatnonzero(scores[self.cells[ring] - first] >= self.needed[ring])
+                passed = self.leading[start:end] @ leading[near].T >= self.least - SLACK
+                ring += 1
+                if not passed.any():
+                    continue
+                held, met = self.confirmed(start, vectors, near, passed)
+                if own is not None:
+                    behind = held > own + met
+                    held, met = held[behind], met[behind]
+                np.add.at(self.links, held, 1)
+                np.add.at(links, met, 1)
+                new = partner[met] < 0
+                partner[met[new]] = held[new]
+                a = partner[met] if own is None else own + met
+                apart = self.group[a] != self.group[held]
+                waiting.append((a[apart], held[apart]))
+                size += int(apart.sum())
+                if size > WAITING_LINKS:
+                    self.group = join_groups(self.group, *map(np.concatenate, zip(*waiting, strict=True)))
+                    waiting, size = [], 0
+        if size:
+            self.group = join_groups(self.group, *map(np.concatenate, zip(*waiting, strict=True)))
+        return links, partner
+
+    def meet_itself(self) -> None:
+        """Find the links among the held vectors."""
+        for at in range(0, len(self.vectors), BATCH_VECTORS):
+            links, _ = self.meet(self.vectors[at : at + BATCH_VECTORS], at)
+            self.links[at : at + BATCH_VECTORS] += links
+
+
+def vector_rows(column: pa.Array) -> np.ndarray:
+    """A column of equally long vectors as a matrix, in single precision if it is stored so."""
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), -1).astype(np.float32 if values.dtype == np.float32 else np.float64, copy=False)
+
+
+def dealt(vectors: DataFrame) -> DataFrame:
+    """Rows (id, label, size, vector, task, read): which task holds a vector, and which ones read it.
+
+    The blocks of a label stand in a circle.  Each is held by its own task and
+    read by those of the next half of the circle, so any two blocks meet once.
     """
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    scores = unit @ centres.T
-    home = scores.argmax(axis=1)
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)[home]
-    beyond = scores[np.arange(len(unit)), home][:, None] - scores
-    visits = beyond <= (1 - least**2) ** 0.5 * apart + 1e-9
-    return home, visits
-
-
-def linked_rows(vectors: np.ndarray, home: np.ndarray, block: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """For rows of one task: links of each home row, and the number of the group links join it to.
-
-    With two blocks only pairs across them count; the blocks' own pairs meet in other tasks.
-    """
-    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    n, across = len(vectors), block.min() != block.max()
-    links = np.zeros((n, n), bool)
-    for at in range(0, n, 512):
-        rows = slice(at, at + 512)
-        links[rows] = (vectors[rows] @ vectors.T) / (norms[rows, None] * norms[None]) >= least
-        links[rows] &= home[rows, None]
-        if across:
-            links[rows] &= block[rows, None] != block[None]
-    np.fill_diagonal(links, False)
-    counts = links.sum(axis=1)
-    group, free = np.arange(n), np.ones(n, bool)
-    either = links | links.T
-    for first in np.flatnonzero(either.any(axis=1)):
-        queue = [first] if free[first] else []
-        free[first] = False
-        while queue:
-            near = np.flatnonzero(either[queue.pop()] & free)
-            free[near] = False
-            group[near] = first
-            queue += near.tolist()
-    return counts, group
+    sized = vectors.select("id", "label", "vector", F.size("vector").alias("size"))
+    most = F.least(F.lit(BLOCK_VECTORS), F.greatest(F.lit(1), F.floor(F.lit(BLOCK_VALUES) / F.col("size"))))
+    counts = sized.groupBy("label", "size").agg(F.count(F.lit(1)).alias("count"))
+    blocks = counts.select("label", "size", F.ceil(F.col("count") / most).alias("blocks"))
+    placed = sized.join(blocks, ["label", "size"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    opposite = (F.col("blocks") % 2 == 0) & (F.col("block") < F.col("blocks") / 2)
+    steps = F.floor((F.col("blocks") - 1) / 2) + opposite.cast("int")
+    met = placed.withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), steps)))
+    return met.select("id", "label", "size", "vector", F.pmod(F.col("block") + F.col("step"), "blocks").alias("task"), (F.col("step") > 0).alias("read"))
 
 
 def similar_vectors(df: DataFrame, least: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
@@ -91,42 +180,42 @@ def similar_vectors(df: DataFrame, least: float = 0.93, id_col: str = "vec_id",
     one vector; vectors of different lengths never link.
     """
     vectors = saved(one_vector_per_id(df.filter(F.col(label_col).isNotNull()), id_col, vector_col, label_col).withColumnRenamed(label_col, "label"), "vectors")
-    id_type, label_type = (vectors.schema[c].dataType.simpleString() for c in ("id", "label"))
-    sizes = vectors.groupBy("label", F.size("vector").alias("size")).count()
-    largest = sizes.orderBy(F.col("count").desc(), "size").first()
-    dimension, cells = (largest["size"], min(MOST_CELLS, -(-largest["count"] // CELL_VECTORS))) if largest else (1, 1)
-    sample = hashed_sample(vectors.filter(F.size("vector") == dimension), "id", SAMPLE_VECTORS).select("vector").toPandas()["vector"]
-    centres = spherical_kmeans(np.stack(sample.to_numpy()).astype(np.float64), cells) if len(sample) else np.ones((1, dimension))
-    held = df.sparkSession.sparkContext.broadcast(centres)  # at most MOST_CELLS centres
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    id_type = vectors.schema["id"].dataType.simpleString()
+    cell_vectors, keys = CELL_VECTORS, ["label", "size", "task"]
+    tasks = dealt(vectors)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def told(ids: pa.Array, links: np.ndarray, roots: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([ids, pa.array(links), roots], ["id", "links", "root"])
+
+        def arranged(held: list[np.ndarray], ids: list[pa.Array]) -> tuple[Block, pa.Array]:
+            block = Block(np.concatenate(held), least, cell_vectors)
+            held[:] = [block.vectors[:0]]  # the block has its own copy
+            return block, pa.concat_arrays(ids).take(pa.array(block.order))
+
+        held, ids, block = [], [], None
         for batch in batches:
-            fits = batch["vector"].map(len).to_numpy() == dimension
-            other = batch[~fits]
-            yield other.assign(cell=-other["vector"].map(len), home=True)
-            if fits.any():
-                rows = batch[fits]
-                home, visits = cells_of(np.stack(rows["vector"].to_numpy()).astype(np.float64), held.value, least)
-                row, cell = np.nonzero(visits)
-                yield rows.iloc[row].assign(cell=cell, home=home[row] == cell)
-
-    vector_type = vectors.schema["vector"].dataType.simpleString()
-    placed = saved(vectors.select("id", "label", "vector").mapInPandas(place, f"id {id_type}, label {label_type}, vector {vector_type}, cell int, home boolean"), "cells")
-    blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-    dealt = placed.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["id"].to_numpy()
-        if rows["low"].iloc[0] != rows["high"].iloc[0] and rows["block"].nunique() < 2:
-            return pd.DataFrame({"id": [], "links": [], "root": []})
-        links, group = linked_rows(np.stack(rows["vector"].to_numpy()).astype(np.float64), rows["home"].to_numpy(), rows["block"].to_numpy(), least)
-        told = (links > 0) | (group != np.arange(len(ids)))
-        return pd.DataFrame({"id": ids[told], "links": links[told], "root": ids[group[told]]})
-
-    columns = tasks.select("id", "label", "cell", "low", "high", "vector", "home", "block")
-    found = saved(columns.groupBy("label", "cell", "low", "high").applyInPandas(compare, f"id {id_type}, links long, root {id_type}"), "vector-links")
+            own = batch.num_rows - int(np.count_nonzero(batch["read"].to_numpy(zero_copy_only=False)))
+            if own:
+                if block or batch["read"][0].as_py():
+                    raise RuntimeError("the vectors a task holds must come before those it reads")
+                held.append(vector_rows(batch["vector"][:own]))
+                ids.append(batch["id"][:own])
+            if own < batch.num_rows and held:
+                if block is None:
+                    block, names = arranged(held, ids)
+                links, partner = block.meet(vector_rows(batch["vector"][own:]))
+                found = np.flatnonzero(links)
+                yield told(batch["id"][own:].take(pa.array(found)), links[found], names.take(pa.array(partner[found])))
+        if held:
+            if block is None:
+                block, names = arranged(held, ids)
+            block.meet_itself()
+            found = np.flatnonzero((block.links > 0) | (block.group != np.arange(len(names))))
+            yield told(names.take(pa.array(found)), block.links[found], names.take(pa.array(block.group[found])))
+
+    ordered = tasks.repartition(*keys).sortWithinPartitions(*keys, "read")
+    found = saved(ordered.groupBy(*keys).applyInArrow(compare, f"id {id_type}, links long, root {id_type}"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     roots = connected(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     first = roots.groupBy("root").agg(F.min("node").alias("component_id"))

@@ -96,6 +96,33 @@ def test_vector_components_equal_brute_force(spark, monkeypatch, limits):
     assert got[604] == (0, 604) and not {600, 601, 602, 603} & got.keys()
 
 
+@pytest.mark.parametrize("blocks", [1, 4, 5])
+def test_any_two_vectors_meet_in_one_task(spark, monkeypatch, blocks):
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", -(-100 // blocks))
+    table = spark.range(100).select("id", F.lit(1).alias("label"), F.array(F.lit(1.0)).alias("vector"))
+    rows = near_vectors.dealt(table).collect()
+    held, read = ({i: {r["task"] for r in rows if r["id"] == i and r["read"] == way} for i in range(100)} for way in (False, True))
+    assert all(len(held[i]) == 1 and len(read[i]) <= blocks // 2 for i in range(100))
+    for i in range(100):
+        assert all((held[i] == held[j]) + len(held[i] & read[j]) + len(read[i] & held[j]) == 1 for j in range(i))
+
+
+def test_scattered_vectors_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 300)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(900, 48))
+    x[600:] = x[:300] + rng.normal(size=(300, 48)) * rng.uniform(0.35, 0.44, (300, 1))  # cosines on both sides of 0.93
+    x = x.astype(np.float32)
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & ~np.eye(900, dtype=bool)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    found = {r["id"]: (r["n_links"], r["component_id"]) for r in near_vectors.similar_vectors(table).collect()}
+    expected = roots(900, np.argwhere(near).tolist())
+    assert 100 < near.sum() < 500
+    assert found == {i: (int(near[i].sum()), expected[i]) for i in range(900)}
+
+
 def test_neighbours_recall(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 200)
     rows, table = made_vectors()
